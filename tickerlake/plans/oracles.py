@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the input tables as views.
+
+Tests run each statement in DuckDB and compare it with the Spark job.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
