@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import activity, clean
+from tickerlake.plans import sqlparts
 from tickerlake.operators.dedup import dedup_comments, latest_submissions
 from tickerlake.tables import read_table, table_path
 
@@ -147,3 +148,137 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The first comment row per id under a fixed order."""
     return dedup_comments(_comments(spark, folder))
+
+
+# Reference statements (DuckDB) of what the jobs above return.
+_DAY = sqlparts.utc_day("created_utc")
+_KEYED = f"SELECT {_DAY} AS date, {sqlparts.THREAD} AS submission_id, id FROM raw_comments WHERE created_utc IS NOT NULL AND id IS NOT NULL"
+
+SUBMISSION_STATUS_SQL = f"""
+SELECT {_DAY} AS date, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT id) AS n_submissions
+FROM raw_submissions WHERE created_utc IS NOT NULL GROUP BY 1
+"""
+
+SUBMISSION_COMMENTS_STATUS_SQL = f"""
+SELECT date, submission_id, list_sort(list(DISTINCT id)) AS comment_ids, count(DISTINCT id) AS n_comments
+FROM ({_KEYED}) GROUP BY 1, 2
+"""
+
+DAILY_COMMENT_COUNTS_SQL = f"""
+SELECT date, sum(n)::BIGINT AS comments, count(*) AS threads
+FROM (SELECT date, submission_id, count(DISTINCT id) AS n FROM ({_KEYED}) GROUP BY 1, 2) GROUP BY 1
+"""
+
+COMMENTS_PER_SUBMISSION_SQL = f"""
+SELECT {sqlparts.THREAD} AS submission_id, list_sort(list(id)) AS comment_ids, count(*) AS n_rows, DATE '{RUN_DATE}' AS run_date
+FROM raw_comments WHERE id IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT subreddit FROM raw_comments"
+
+TABLE_PROFILE_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT link_id) AS n_threads, min(created_utc) AS min_created,
+       max(created_utc) AS max_created, count(*) FILTER (WHERE created_utc IS NULL OR id IS NULL) AS null_keys,
+       count(DISTINCT id) AS n_ids
+FROM raw_comments
+"""
+
+TABLE_ROW_ESTIMATE_SQL = "SELECT 'raw_comments' AS table_name, count(*) AS estimated_rows FROM raw_comments"
+
+DAILY_ACTIVITY_SQL = f"""
+SELECT {_DAY} AS date, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM raw_comments WHERE created_utc IS NOT NULL GROUP BY 1
+"""
+
+_BUSIEST = f"""
+SELECT date, arg_max(submission_id, (n, submission_id)) AS submission_id, max(n) AS n_comments
+FROM (SELECT date, submission_id, count(DISTINCT id) AS n FROM ({_KEYED}) GROUP BY 1, 2) GROUP BY 1
+"""
+
+BUSIEST_THREAD_PER_DAY_SQL = _BUSIEST
+
+UNDERFILLED_THREADS_SQL = f"""
+SELECT * FROM (
+    SELECT date, n_comments, week_max, (n_comments - week_max) / week_max * 100.0 AS pct
+    FROM (SELECT date, n_comments, max(n_comments) OVER (PARTITION BY date_trunc('week', date)) AS week_max FROM ({_BUSIEST})))
+WHERE pct < -50
+"""
+
+COMPARE_DAILY_COUNTS_SQL = f"""
+WITH adv AS (SELECT {_DAY} AS date, sum(coalesce(num_comments, 0))::BIGINT AS advertised FROM ({sqlparts.LATEST_SUBMISSIONS}) GROUP BY 1),
+     sto AS (SELECT {_DAY} AS date, count(DISTINCT id) AS stored FROM raw_comments WHERE created_utc IS NOT NULL GROUP BY 1)
+SELECT coalesce(adv.date, sto.date) AS date, coalesce(advertised, 0) AS advertised, coalesce(stored, 0) AS stored
+FROM adv FULL OUTER JOIN sto ON adv.date = sto.date
+"""
+
+ROLLING_STATS_SQL = f"""
+SELECT date, n_submissions,
+       CASE WHEN count(*) OVER w = {ROLLING_ROWS} THEN avg(n_submissions) OVER w END AS mean,
+       CASE WHEN count(*) OVER w = {ROLLING_ROWS} THEN stddev_samp(n_submissions) OVER w END AS std
+FROM (SELECT {_DAY} AS date, count(DISTINCT id) AS n_submissions FROM raw_submissions WHERE created_utc IS NOT NULL GROUP BY 1)
+WINDOW w AS (ORDER BY date ROWS BETWEEN {ROLLING_ROWS - 1} PRECEDING AND CURRENT ROW)
+"""
+
+ACTIVITY_DASHBOARD_SQL = f"""
+WITH s AS (SELECT {_DAY} AS date, count(DISTINCT id) AS submissions FROM raw_submissions
+           WHERE created_utc IS NOT NULL AND id IS NOT NULL GROUP BY 1),
+     c AS (SELECT date, sum(n)::BIGINT AS comments, count(*) AS active_threads
+           FROM (SELECT date, submission_id, count(DISTINCT id) AS n FROM ({_KEYED}) GROUP BY 1, 2) GROUP BY 1),
+     d AS (SELECT coalesce(s.date, c.date) AS date, coalesce(submissions, 0) AS submissions,
+                  coalesce(comments, 0) AS comments, coalesce(active_threads, 0) AS active_threads
+           FROM s FULL OUTER JOIN c ON s.date = c.date)
+SELECT date, submissions, comments, active_threads,
+       CASE WHEN count(*) OVER w = {DASHBOARD_ROWS} THEN avg(submissions) OVER w END AS submissions_mean,
+       CASE WHEN count(*) OVER w = {DASHBOARD_ROWS} THEN stddev_samp(submissions) OVER w END AS submissions_std,
+       CASE WHEN count(*) OVER w = {DASHBOARD_ROWS} THEN avg(comments) OVER w END AS comments_mean,
+       CASE WHEN count(*) OVER w = {DASHBOARD_ROWS} THEN stddev_samp(comments) OVER w END AS comments_std
+FROM d WINDOW w AS (ORDER BY date ROWS BETWEEN {DASHBOARD_ROWS - 1} PRECEDING AND CURRENT ROW)
+"""
+
+THREADS_BY_COMMENT_COUNT_SQL = f"""
+SELECT row_number() OVER (ORDER BY num_comments DESC, id ASC) AS rank, id, num_comments, created_utc
+FROM ({sqlparts.LATEST_SUBMISSIONS})
+WHERE {_DAY} BETWEEN DATE '{LOOKBACK_AS_OF}' - INTERVAL {LOOKBACK_DAYS - 1} DAY AND DATE '{LOOKBACK_AS_OF}' AND num_comments > 0
+"""
+
+TOP_THREADS_PER_WINDOW_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '{WINDOW_DAYS[0]}', DATE '{WINDOW_DAYS[1]}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+     subs AS (SELECT id, coalesce(num_comments, 0) AS num_comments, created_utc FROM ({sqlparts.LATEST_SUBMISSIONS}))
+SELECT day, CAST(rank AS INTEGER) AS rank, id, num_comments FROM (
+    SELECT day, id, num_comments, row_number() OVER (PARTITION BY day ORDER BY num_comments DESC, id ASC) AS rank
+    FROM days JOIN subs ON subs.created_utc > epoch(day - INTERVAL 1 DAY) AND subs.created_utc < epoch(day + INTERVAL 1 DAY))
+WHERE rank <= {TOP_K}
+"""
+
+CONFORM_SUBMISSIONS_SQL = "SELECT created_utc, id, author, url, title, selftext, stickied FROM raw_submissions"
+
+CONFORM_COMMENTS_SQL = f"""
+SELECT created_utc, coalesce(retrieved_on, created_utc) AS retrieved_on, id, parent_id, link_id, author,
+       {sqlparts.THREAD} AS submission_id, body, subreddit
+FROM raw_comments
+"""
+
+COERCE_WIDE_COMMENTS_SQL = """
+SELECT id, created_utc,
+       CASE WHEN json_type(TRY_CAST(edited AS JSON)) = 'BOOLEAN' THEN 0
+            WHEN json_type(TRY_CAST(edited AS JSON)) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(edited AS BIGINT) END AS edited,
+       coalesce(author_premium, false) AS author_premium, coalesce(locked, false) AS locked,
+       coalesce(total_awards_received, 0) AS total_awards_received, 'r/' || subreddit AS subreddit_prefixed
+FROM raw_comments
+"""
+
+ANALYTICS_PROJECTION_SQL = """
+SELECT to_timestamp(created_utc) AS created_utc, submission_id, parent_id, id AS comment_id, author, body FROM raw_comments
+"""
+
+SELECT_DAILY_THREADS_SQL = """
+SELECT id, created_utc, title, full_link, retrieved_on FROM raw_submissions
+WHERE link_flair_text = 'Daily Discussion' AND contains(title, 'Daily Discussion Thread')
+  AND NOT contains(title, 'Agricultural') AND stickied
+"""
+
+FILTER_AUTHORS_SQL = """
+SELECT id, author, created_utc, CASE WHEN author = 'ForumModBot' THEN 'exact' ELSE 'substring' END AS match
+FROM raw_comments WHERE author = 'ForumModBot' OR contains(author, 'bot')
+"""
+
+DEDUP_BY_KEY_SQL = sqlparts.DEDUP_COMMENTS
