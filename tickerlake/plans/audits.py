@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import in_utc_days
+from tickerlake.functions.text import STOP_WORDS
 from tickerlake.operators import audit, clean
+from tickerlake.plans import sqlparts
 from tickerlake.operators.activity import completion_snapshot as snapshot_rows
 from tickerlake.operators.dedup import dedup_comments
 from tickerlake.session import new_work_dir
@@ -157,3 +159,139 @@ def ticker_universe(spark: SparkSession, folder: str) -> DataFrame:
 def company_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Company profiles renamed, with tag columns folded into an array."""
     return clean.company_dimension(read_table(spark, folder, "company_profiles"))
+
+
+# Reference statements (DuckDB) of what the jobs above return.
+_SLUG_DATE = """CASE WHEN len(string_split(string_split(full_link, '/')[-2], '_')) >= 4
+    AND regexp_matches(array_to_string(string_split(string_split(full_link, '/')[-2], '_')[-3:], '-'), '^[A-Za-z]+-[0-9]{1,2}-[0-9]{4}$')
+    THEN CAST(try_strptime(array_to_string(string_split(string_split(full_link, '/')[-2], '_')[-3:], '-'), '%B-%d-%Y') AS DATE) END"""
+
+_LISTED = """SELECT DISTINCT submission_id, comment_id FROM (SELECT submission_id, unnest(comment_ids) AS comment_id FROM comment_manifest)
+    WHERE comment_id IS NOT NULL"""
+
+THREAD_DATES_SQL = f"""
+SELECT thread_date, list_sort(list(full_link)) AS links, count(*) AS n_links FROM (
+    SELECT DISTINCT full_link, {_SLUG_DATE} AS thread_date FROM raw_submissions WHERE link_flair_text = 'Daily Discussion')
+WHERE thread_date IS NOT NULL GROUP BY 1
+"""
+
+RECONCILE_THREADS_SQL = f"""
+WITH remote AS (SELECT split_part(full_link, '/', 7) AS submission_id, min(thread_date) AS thread_date
+                FROM (SELECT full_link, {_SLUG_DATE} AS thread_date FROM raw_submissions WHERE link_flair_text = 'Daily Discussion')
+                WHERE thread_date IS NOT NULL GROUP BY 1),
+     stored AS (SELECT DISTINCT {sqlparts.after_underscore('link_id')} AS submission_id FROM raw_comments
+                WHERE {sqlparts.after_underscore('link_id')} IN (SELECT id FROM raw_submissions WHERE link_flair_text = 'Daily Discussion'))
+SELECT submission_id, 'missing' AS status, thread_date FROM remote WHERE submission_id NOT IN (SELECT submission_id FROM stored)
+UNION ALL
+SELECT submission_id, 'undated', NULL::DATE FROM stored WHERE submission_id NOT IN (SELECT submission_id FROM remote)
+"""
+
+MISSING_COMMENT_IDS_SQL = f"""
+WITH listed AS ({_LISTED}),
+     stored AS (SELECT DISTINCT id FROM raw_comments WHERE id IS NOT NULL),
+     adv AS (SELECT submission_id, count(*) AS n_advertised FROM listed GROUP BY 1)
+SELECT m.submission_id, list_sort(list(comment_id)) AS missing_ids, count(*) AS n_missing, any_value(n_advertised) AS n_advertised
+FROM listed m JOIN adv USING (submission_id)
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.id = m.comment_id) GROUP BY 1
+"""
+
+ATTACH_SUBMISSION_IDS_SQL = f"""
+SELECT l.submission_id, l.comment_id, c.created_utc, c.body FROM ({_LISTED}) l JOIN ({sqlparts.DEDUP_COMMENTS}) c ON c.id = l.comment_id
+"""
+
+COMMENTS_FOR_SUBMISSIONS_SQL = f"""
+SELECT id, created_utc, retrieved_on, submission_id, link_id, body FROM raw_comments
+WHERE {sqlparts.THREAD} IN (SELECT id FROM raw_submissions WHERE link_flair_text IN ('Daily Discussion', 'Weekend Discussion'))
+"""
+
+UNPROCESSED_COMMENTS_SQL = """
+SELECT DISTINCT id AS comment_id FROM raw_comments c WHERE id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM token_tags t WHERE t.comment_id = c.id)
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM completion_snapshots WHERE insert_date = (SELECT max(insert_date) FROM completion_snapshots)
+"""
+
+SUBMISSIONS_TO_REFRESH_SQL = f"""
+WITH done AS (SELECT unnest(submission_ids_completed) AS submission_id FROM completion_snapshots
+              WHERE insert_date = (SELECT max(insert_date) FROM completion_snapshots))
+SELECT DISTINCT submission_id FROM (
+    SELECT {sqlparts.after_underscore('link_id')} AS submission_id FROM raw_comments
+    UNION ALL SELECT id FROM raw_submissions) c
+WHERE submission_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM done WHERE done.submission_id = c.submission_id)
+"""
+
+_PRESENT = f"""SELECT DISTINCT {sqlparts.utc_day('created_utc')} AS date FROM raw_submissions
+    WHERE link_flair_text IN ('Daily Discussion', 'Weekend Discussion') AND created_utc IS NOT NULL"""
+_CALENDAR = f"""SELECT CAST(d AS DATE) AS date FROM range(DATE '{AUDIT_RANGE[0]}', DATE '{AUDIT_RANGE[1]}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
+
+MISSING_DATES_SQL = f"""
+SELECT 'calendar' AS mode, date FROM ({_CALENDAR}) WHERE date NOT IN ({_PRESENT})
+UNION ALL
+SELECT 'business', date FROM ({_CALENDAR}) WHERE date NOT IN ({_PRESENT}) AND isodow(date) <= 5
+"""
+
+PLAN_BACKFILL_WINDOWS_SQL = f"""
+SELECT date, CAST(epoch(date - INTERVAL 1 DAY) AS BIGINT) AS after_epoch, CAST(epoch(date + INTERVAL 1 DAY) AS BIGINT) AS before_epoch
+FROM ({_CALENDAR}) WHERE date NOT IN ({_PRESENT})
+"""
+
+BATCH_COMMENT_IDS_SQL = f"""
+WITH threads AS (SELECT DISTINCT id FROM raw_submissions
+                 WHERE {sqlparts.utc_day('created_utc')} BETWEEN DATE '{FETCH_RANGE[0]}' AND DATE '{FETCH_RANGE[1]}'),
+     numbered AS (SELECT submission_id, comment_id,
+                         CAST(floor((row_number() OVER (PARTITION BY submission_id ORDER BY comment_id) - 1) / {BATCH_SIZE}) AS INTEGER) AS batch_no
+                  FROM ({_LISTED}) WHERE submission_id IN (SELECT id FROM threads))
+SELECT submission_id, batch_no, array_to_string(list_sort(list(comment_id)), ',') AS ids, CAST(count(*) AS INTEGER) AS n_ids
+FROM numbered GROUP BY 1, 2
+"""
+
+BACKFILL_COMMENTS_SQL = f"""
+WITH daily AS (SELECT DISTINCT id AS submission_id, full_link FROM raw_submissions
+               WHERE link_flair_text = 'Daily Discussion' AND contains(title, 'Daily Discussion Thread')
+                 AND NOT contains(title, 'Agricultural') AND stickied),
+     dated AS (SELECT submission_id, min(thread_date) AS thread_date
+               FROM (SELECT submission_id, {_SLUG_DATE} AS thread_date FROM daily) WHERE thread_date IS NOT NULL GROUP BY 1),
+     listed AS (SELECT * FROM ({_LISTED}) WHERE submission_id IN (SELECT submission_id FROM dated)),
+     stored AS (SELECT DISTINCT {sqlparts.after_underscore('link_id')} AS submission_id, id AS comment_id FROM raw_comments
+                WHERE id IS NOT NULL AND starts_with(link_id, 't3_')),
+     counts AS (SELECT l.submission_id, count(*) AS advertised, count(s.comment_id) AS stored
+                FROM listed l LEFT JOIN stored s ON s.submission_id = l.submission_id AND s.comment_id = l.comment_id GROUP BY 1)
+SELECT d.submission_id, d.thread_date, coalesce(advertised, 0) AS advertised, coalesce(stored, 0) AS stored,
+       coalesce(advertised, 0) - coalesce(stored, 0) AS missing,
+       coalesce(advertised, 0) - coalesce(stored, 0) = 0 AND coalesce(advertised, 0) > 0 AS complete
+FROM dated d LEFT JOIN counts c USING (submission_id)
+"""
+
+COMPLETION_SNAPSHOT_SQL = f"""
+SELECT DISTINCT DATE '{SNAPSHOT_AS_OF}' AS as_of, {sqlparts.after_underscore('link_id')} AS submission_id FROM raw_comments WHERE id IS NOT NULL
+"""
+
+ALL_TICKERS_SQL = """
+SELECT ticker, name, market, locale, type, NULL::TIMESTAMPTZ AS last_updated_utc, 'active' AS listed FROM ticker_listings WHERE active
+UNION ALL
+SELECT ticker, name, market, NULL, NULL, last_updated_utc, 'inactive' FROM ticker_listings WHERE NOT active
+"""
+
+SET_DIFFERENCE_SQL = """
+SELECT ticker FROM ticker_listings WHERE market = 'stocks' EXCEPT SELECT symbol FROM company_profiles
+"""
+
+UNMATCHED_ROWS_SQL = """
+SELECT ticker, date_text FROM earnings_dates e WHERE date_text IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM daily_bars b WHERE b.ticker = e.ticker)
+"""
+
+TICKER_UNIVERSE_SQL = f"""
+SELECT ticker, CASE WHEN starts_with(ticker, 'X:') THEN 'crypto' WHEN starts_with(ticker, 'C:') THEN 'currency' ELSE 'stock' END AS asset_class,
+       NOT starts_with(ticker, 'X:') AND NOT starts_with(ticker, 'C:') AND bool_or(market = 'stocks')
+       AND upper(ticker) NOT IN ({", ".join(f"'{w}'" for w in STOP_WORDS)}) AS matchable
+FROM ticker_listings GROUP BY ticker
+"""
+
+COMPANY_DIMENSION_SQL = """
+SELECT symbol AS ticker, name AS company_name, industry, sector, exchange, ceo, marketcap,
+       CASE WHEN tag_1 IS NOT NULL AND tag_2 IS NOT NULL AND tag_3 IS NOT NULL THEN [tag_1, tag_2, tag_3] ELSE []::VARCHAR[] END AS tags
+FROM company_profiles
+"""
