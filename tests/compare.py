@@ -61,12 +61,29 @@ def rows_of_duck(con, sql: str) -> list:
     return sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=repr), [d[0] for d in res.description]
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-5, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 2)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def diff(spark_rows: list, duck_rows: list, limit: int = 5) -> str:
+    """Empty when both sides hold the same rows (doubles compared with a relative tolerance)."""
     from collections import Counter
 
     a, b = Counter(spark_rows), Counter(duck_rows)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    if not only_a and not only_b:
+    only_a = sorted((a - b).elements(), key=lambda r: repr(_coarse(r)))
+    only_b = sorted((b - a).elements(), key=lambda r: repr(_coarse(r)))
+    if len(only_a) == len(only_b) and all(_close(x, y) for x, y in zip(only_a, only_b)):
         return ""
-    return f"spark {len(spark_rows)} rows, sql {len(duck_rows)} rows\n only spark: {only_a}\n only sql: {only_b}"
+    return f"spark {len(spark_rows)} rows, sql {len(duck_rows)} rows\n only spark: {only_a[:limit]}\n only sql: {only_b[:limit]}"

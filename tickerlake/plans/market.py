@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import forecast, market
+from tickerlake.plans import sqlparts
 from tickerlake.operators.clean import daily_closes, normalize_bars as normalize_bar_rows
 from tickerlake.operators.dedup import first_per_key
 from tickerlake.session import new_work_dir
@@ -115,3 +116,94 @@ def resolve_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Which load snapshot holds each day pair of the range, for every active stock."""
     tickers = read_table(spark, folder, "ticker_listings").where((F.col("market") == "stocks") & F.col("active"))
     return market.resolve_snapshots(read_table(spark, folder, "load_manifest"), tickers, **SNAPSHOT_QUERY)
+
+
+# Reference statements (DuckDB) of what the jobs above return.
+_BARS = f"""
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT ticker, {sqlparts.utc_day_ms('t')} AS date, o AS open, h AS high, l AS low, c AS close, v AS volume, vw AS vwap, n AS trades,
+               row_number() OVER (PARTITION BY ticker, {sqlparts.utc_day_ms('t')} ORDER BY c DESC NULLS LAST, vw IS NULL, n IS NULL,
+                   o DESC NULLS LAST, h DESC NULLS LAST, l DESC NULLS LAST, v DESC NULLS LAST, vw DESC NULLS LAST, n DESC NULLS LAST) AS rn
+        FROM daily_bars) WHERE rn = 1
+"""
+
+_RETURNS = f"""
+    WITH closes AS ({sqlparts.DAILY_CLOSES}),
+         spans AS (SELECT ticker, min(date) AS first, max(date) AS last FROM closes WHERE NOT starts_with(ticker, 'X:') GROUP BY 1),
+         dense AS (SELECT s.ticker, d.date, c.close FROM spans s JOIN (SELECT DISTINCT date FROM trading_sessions) d
+                   ON d.date BETWEEN s.first AND s.last LEFT JOIN closes c ON c.ticker = s.ticker AND c.date = d.date)
+    SELECT ticker, date, close,
+           CASE WHEN close IS NULL OR prev IS NULL OR prev = 0 THEN 0.0 ELSE (close - prev) / prev END AS ret
+    FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev FROM dense)
+"""
+
+NORMALIZE_BARS_SQL = _BARS
+
+LOAD_PRICE_BARS_SQL = _BARS
+
+ALIGN_TO_CALENDAR_SQL = f"""
+SELECT ticker, date, close FROM ({_BARS}) WHERE date >= DATE '{CALENDAR_START}' AND date IN (SELECT date FROM trading_sessions)
+"""
+
+SIMPLE_RETURNS_SQL = _RETURNS
+
+LOG_RETURNS_SQL = f"""
+SELECT ticker, date, CASE WHEN close > 0 AND prev > 0 THEN ln(close) - ln(prev) END AS log_ret
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev FROM ({sqlparts.DAILY_CLOSES}))
+"""
+
+MOVING_AVERAGES_SQL = f"""
+SELECT * FROM (
+    SELECT ticker, date, close,
+           CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
+           CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma50
+    FROM ({sqlparts.DAILY_CLOSES})
+    WINDOW w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+           w50 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+WHERE date >= DATE '{MA_SINCE}'
+"""
+
+DRAWDOWN_WINDOWS_SQL = f"""
+WITH r AS ({_RETURNS})
+SELECT e.ticker, e.date AS event_date, r.date, r.ret FROM r e JOIN r ON r.ticker = e.ticker
+    AND r.date BETWEEN e.date - INTERVAL 5 DAY AND e.date + INTERVAL 3 DAY
+WHERE e.ret * 100 < -10
+"""
+
+MARK_EVENTS_SQL = f"""
+WITH r AS ({_RETURNS}),
+     ev AS (SELECT DISTINCT ticker, CAST(try_strptime(date_text, '%b %d, %Y') AS DATE) AS date FROM earnings_dates
+            WHERE regexp_matches(date_text, '^[A-Za-z]{{3}} [0-9]{{1,2}}, [0-9]{{4}}$')),
+     ev_ok AS (SELECT * FROM ev WHERE date IS NOT NULL),
+     first AS (SELECT ticker, min(date) AS first FROM ev_ok GROUP BY 1)
+SELECT r.ticker, r.date, r.ret, EXISTS (SELECT 1 FROM ev_ok WHERE ev_ok.ticker = r.ticker AND ev_ok.date = r.date) AS is_event
+FROM r JOIN first f ON f.ticker = r.ticker WHERE r.date >= f.first
+"""
+
+PIVOT_PRICES_SQL = f"""
+SELECT date, {", ".join(f"max(close) FILTER (WHERE ticker = '{t}') AS {t}" for t in PIVOT_TICKERS)}
+FROM ({sqlparts.DAILY_CLOSES}) WHERE ticker IN ({", ".join(f"'{t}'" for t in PIVOT_TICKERS)}) GROUP BY date
+"""
+
+FORECAST_ERROR_SQL = f"""
+SELECT ticker, sqrt(avg((prev - close) * (prev - close))) AS rmse, median(abs(prev - close)) AS median_abs, count(*) AS n
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev FROM ({sqlparts.DAILY_CLOSES}))
+WHERE prev IS NOT NULL AND close IS NOT NULL GROUP BY 1
+"""
+
+READ_PRICE_CSV_SQL = """
+SELECT file, CAST(strptime(split_part(line, ',', 2), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS date, split_part(line, ',', 3) AS symbol,
+       CAST(split_part(line, ',', 4) AS DOUBLE) AS open, CAST(split_part(line, ',', 5) AS DOUBLE) AS high,
+       CAST(split_part(line, ',', 6) AS DOUBLE) AS low, CAST(split_part(line, ',', 7) AS DOUBLE) AS close,
+       CAST(split_part(line, ',', 8) AS DOUBLE) AS volume
+FROM price_csv_lines WHERE line_no > 2 AND trim(line) <> ''
+"""
+
+RESOLVE_SNAPSHOTS_SQL = f"""
+WITH snaps AS (SELECT insert_date, least(from_date, to_date) AS lo, greatest(from_date, to_date) AS hi FROM load_manifest
+               WHERE timeframe = '{SNAPSHOT_QUERY["timeframe"]}'),
+     days AS (SELECT CAST(d AS DATE) AS from_day FROM range(DATE '{SNAPSHOT_QUERY["start"]}', DATE '{SNAPSHOT_QUERY["end"]}', INTERVAL 1 DAY) t(d)),
+     pairs AS (SELECT from_day, max(insert_date) AS insert_date FROM days JOIN snaps ON from_day >= lo AND from_day + 1 <= hi GROUP BY 1),
+     tickers AS (SELECT DISTINCT ticker FROM ticker_listings WHERE market = 'stocks' AND active)
+SELECT insert_date, from_day, CAST(from_day + 1 AS DATE) AS to_day, ticker FROM pairs, tickers
+"""
