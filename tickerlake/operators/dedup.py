@@ -32,11 +32,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 def first_per_key_by_columns(df: DataFrame, keys: Sequence[str], leading: Sequence[str], largest: bool = False) -> DataFrame:
     """One row per key: order by ``leading`` then every other column in table order.
 
-    ``largest`` keeps the greatest row (NULLs last) instead of the smallest (NULLs first).
+    The smallest row wins: a known value in a ``leading`` column beats a NULL
+    one, and remaining ties go to the smallest other columns, NULLs first.
+    ``largest`` keeps the greatest row instead (NULLs last throughout).
     """
     rest = [c for c in df.columns if c not in keys and c not in leading]
-    cols = [*leading, *rest]
-    return first_per_key(df, keys, descending(cols) if largest else ascending(cols))
+    if largest:
+        order = descending([*leading, *rest])
+    else:
+        order = [*[F.col(c).asc_nulls_last() for c in leading], *ascending(rest)]
+    return first_per_key(df, keys, order)
 
 
 def dedup_comments(comments: DataFrame) -> DataFrame:

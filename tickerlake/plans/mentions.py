@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import in_utc_days, thread_of, utc_date_of_epoch
+from tickerlake.functions.text import STOP_WORDS
 from tickerlake.operators import mentions
+from tickerlake.plans import sqlparts
 from tickerlake.operators.clean import stock_symbols
 from tickerlake.operators.dedup import dedup_comments, first_per_key
 from tickerlake.session import new_work_dir
@@ -144,3 +146,67 @@ def ticker_span_labels(spark: SparkSession, folder: str) -> DataFrame:
     labels = VersionedTable(spark, f"{work}/labels")
     upsert(labels, split.where(F.col("split") == "train").select("comment_id", "text", "spans"), ["comment_id"])
     return labels.read()
+
+
+# Reference statements (DuckDB) of what the jobs above return.
+_KEYED = f"SELECT * FROM ({sqlparts.DEDUP_COMMENTS.replace('WHERE id IS NOT NULL', 'WHERE id IS NOT NULL AND created_utc IS NOT NULL')})"
+_IN_RANGE = f"{sqlparts.utc_day('created_utc')} BETWEEN DATE '{COUNT_RANGE[0]}' AND DATE '{COUNT_RANGE[1]}'"
+_STOCKS = "SELECT DISTINCT ticker FROM ticker_listings WHERE market = 'stocks'"
+
+
+def _per_thread_sql(comments: str) -> str:
+    return f"""
+    WITH c AS (SELECT id, body, created_utc, {sqlparts.THREAD} AS thread FROM ({comments})),
+         m AS ({sqlparts.noun_gated(comments, STOP_WORDS)}),
+         d AS (SELECT thread, min({sqlparts.utc_day('created_utc')}) AS thread_date FROM c GROUP BY 1)
+    SELECT c.thread AS submission_id, m.ticker, any_value(d.thread_date) AS thread_date, count(*) AS mentions
+    FROM m JOIN c ON c.id = m.comment_id JOIN d ON d.thread = c.thread GROUP BY 1, 2
+    """
+
+
+TICKERS_EXACT_SQL = f"""
+WITH c AS ({sqlparts.DEDUP_COMMENTS}),
+     f AS (SELECT id, list_sort(list(DISTINCT w)) AS tickers FROM (SELECT id, unnest(string_split(body, ' ')) AS w FROM c)
+           WHERE w IN ({_STOCKS}) GROUP BY 1)
+SELECT c.id AS comment_id, f.tickers FROM c LEFT JOIN f USING (id)
+"""
+
+TICKERS_IN_TITLES_SQL = f"""
+WITH t AS (SELECT id, title FROM (SELECT id, title, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, title ASC NULLS FIRST) AS rn
+                                  FROM raw_submissions WHERE id IS NOT NULL) WHERE rn = 1),
+     w AS (SELECT DISTINCT id, unnest(regexp_split_to_array(upper(title), '{sqlparts.WHITE_SPACE_RUN}')) AS word FROM t),
+     f AS (SELECT id, map(list_sort(list(word)), list_transform(list(word), lambda x: 1::BIGINT)) AS tickers FROM w
+           WHERE word IN (SELECT ticker FROM ({_STOCKS}) WHERE upper(ticker) NOT IN ({sqlparts.stop_list(STOP_WORDS)})) GROUP BY 1)
+SELECT t.id, f.tickers FROM t LEFT JOIN f USING (id)
+"""
+
+TICKERS_NOUN_GATED_SQL = f"""
+WITH c AS (SELECT * FROM ({sqlparts.DEDUP_COMMENTS}) WHERE id IN (SELECT comment_id FROM token_tags))
+SELECT comment_id, list_sort(list(ticker)) AS tickers FROM ({sqlparts.noun_gated('SELECT * FROM c', STOP_WORDS)}) GROUP BY 1
+"""
+
+ENRICH_WITH_TICKERS_SQL = f"""
+WITH f AS (SELECT comment_id, array_to_string(list_sort(list(DISTINCT t)), ', ') AS tickers
+           FROM (SELECT comment_id, regexp_replace(regexp_replace(upper(token), '^\\$+', ''), '[,.!?]+$', '') AS t FROM token_tags WHERE pos = 'PROPN')
+           WHERE t IN ({_STOCKS}) GROUP BY 1)
+SELECT c.id AS comment_id, c.created_utc, string_split(f.tickers, ', ') AS tickers
+FROM ({sqlparts.DEDUP_COMMENTS}) c LEFT JOIN f ON f.comment_id = c.id
+"""
+
+TICKER_COUNTS_PER_SUBMISSION_SQL = _per_thread_sql(f"SELECT * FROM ({_KEYED}) WHERE {_IN_RANGE}")
+
+DAILY_TICKER_COUNTS_SQL = f"""
+SELECT thread_date, ticker, sum(mentions)::BIGINT AS mentions FROM ({_per_thread_sql(f"SELECT * FROM ({_KEYED}) WHERE {_IN_RANGE}")})
+WHERE ticker = '{SERIES_TICKER}' GROUP BY 1, 2
+"""
+
+DAILY_TICKER_MENTIONS_SQL = f"""
+SELECT thread_date, ticker, sum(mentions)::BIGINT AS mentions FROM ({_per_thread_sql(_KEYED)}) GROUP BY 1, 2
+"""
+
+UPDATE_ANALYTICS_SQL = f"""
+WITH c AS ({_KEYED}),
+     f AS (SELECT comment_id, list_sort(list(ticker)) AS tickers FROM ({sqlparts.noun_gated('SELECT * FROM c', STOP_WORDS)}) GROUP BY 1)
+SELECT to_timestamp(created_utc) AS created_utc, {sqlparts.THREAD} AS submission_id, parent_id, id AS comment_id, author, body, f.tickers
+FROM c LEFT JOIN f ON f.comment_id = c.id
+"""
