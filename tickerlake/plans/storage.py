@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import epoch_of_py_date, in_utc_days, utc_date_of_epoch
 from tickerlake.operators import activity, audit, clean
+from tickerlake.plans import sqlparts
 from tickerlake.operators.dedup import first_per_key_by_columns
 from tickerlake.schemas import (
     COMMENT_STORE_COLUMNS,
@@ -258,3 +259,81 @@ def merge_comment_batch(table: VersionedTable, batch: DataFrame) -> int:
     """Merge store rows keyed by (created_utc, id); the batch's latest retrieval per key replaces the stored row."""
     one_per_key = first_per_key_by_columns(batch, list(COMMENT_KEYS), ["retrieved_on"], largest=True)
     return upsert(table, one_per_key, list(COMMENT_KEYS))
+
+
+# Reference statements (DuckDB) of what the jobs above return.
+_DAY = sqlparts.utc_day("created_utc")
+_RAW_COLUMNS = ", ".join(RAW_COMMENT_SCHEMA.fieldNames())
+_STORE_DEDUP_ORDER = "retrieved_on ASC NULLS LAST, parent_id, link_id, author, submission_id, body, subreddit"
+
+
+def _one_per_comment_key(rows_sql: str) -> str:
+    cols = ", ".join(COMMENT_STORE_COLUMNS)
+    order = ", ".join(f"{c} ASC NULLS FIRST" if c != "retrieved_on" else "retrieved_on ASC NULLS LAST" for c in _STORE_DEDUP_ORDER.replace(" ASC NULLS LAST", "").split(", "))
+    return f"""
+    SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY created_utc, id ORDER BY {order}) AS rn FROM ({rows_sql})
+                        WHERE created_utc IS NOT NULL AND id IS NOT NULL) WHERE rn = 1
+    """
+
+
+_CONFORMED = f"""SELECT created_utc, retrieved_on, id, parent_id, link_id, author, {sqlparts.THREAD} AS submission_id, body, subreddit
+    FROM raw_comments"""
+
+SCAN_TABLE_SQL = f"""
+SELECT {", ".join(SCAN_COLUMNS)} FROM raw_comments WHERE {_DAY} BETWEEN DATE '{SCAN_RANGE[0]}' AND DATE '{SCAN_RANGE[1]}'
+"""
+
+WRITE_JSON_DUMP_SQL = f"""
+SELECT {_RAW_COLUMNS} FROM raw_comments WHERE {_DAY} BETWEEN DATE '{DUMP_RANGE[0]}' AND DATE '{DUMP_RANGE[1]}'
+"""
+
+WRITE_TIME_PARTITIONED_SQL = f"SELECT {_DAY} AS date, {_RAW_COLUMNS} FROM raw_comments WHERE created_utc IS NOT NULL"
+
+EXPORT_DELIMITED_SQL = """
+SELECT symbol, name, sector, marketcap,
+       CASE WHEN tag_1 IS NOT NULL AND tag_2 IS NOT NULL AND tag_3 IS NOT NULL THEN tag_1 || ', ' || tag_2 || ', ' || tag_3 ELSE '' END AS tags
+FROM company_profiles
+WHERE coalesce(name, industry, description, url, logo, ceo, exchange, sector, CAST(marketcap AS VARCHAR), tag_1, tag_2, tag_3) IS NOT NULL
+"""
+
+QUARANTINE_RECORDS_SQL = """
+SELECT id, created_utc, retrieved_on,
+       CASE WHEN created_utc IS NULL THEN 'missing_created_utc'
+            WHEN id IS NULL OR trim(id) = '' THEN 'missing_id'
+            WHEN edited IS NOT NULL AND edited NOT IN ('true', 'false') AND NOT regexp_matches(edited, '^-?[0-9]+$') THEN 'bad_edited' END AS reason
+FROM raw_comments
+"""
+
+DROP_NULL_ROWS_SQL = """
+SELECT 'comments_no_thread' AS rule, count(*) FILTER (WHERE submission_id IS NULL AND link_id IS NULL) AS removed,
+       count(*) FILTER (WHERE NOT (submission_id IS NULL AND link_id IS NULL)) AS kept FROM raw_comments
+UNION ALL
+SELECT 'comments_no_body', count(*) FILTER (WHERE body IS NULL), count(*) FILTER (WHERE body IS NOT NULL) FROM raw_comments
+UNION ALL
+SELECT 'profiles_all_null', count(*) FILTER (WHERE d IS NULL), count(*) FILTER (WHERE d IS NOT NULL)
+FROM (SELECT coalesce(name, industry, description, url, logo, ceo, exchange, sector, CAST(marketcap AS VARCHAR), tag_1, tag_2, tag_3) AS d
+      FROM company_profiles)
+"""
+
+LOAD_COMPANY_PROFILES_SQL = """
+SELECT symbol, name, industry, description, url, logo, ceo, exchange, sector, marketcap, tags FROM (
+    SELECT *, CASE WHEN tag_1 IS NOT NULL AND tag_2 IS NOT NULL AND tag_3 IS NOT NULL THEN [tag_1, tag_2, tag_3] ELSE []::VARCHAR[] END AS tags,
+           row_number() OVER (PARTITION BY symbol ORDER BY name NULLS FIRST, industry NULLS FIRST, description NULLS FIRST, url NULLS FIRST,
+               logo NULLS FIRST, ceo NULLS FIRST, exchange NULLS FIRST, sector NULLS FIRST, marketcap NULLS FIRST, tags NULLS FIRST) AS rn
+    FROM company_profiles
+    WHERE symbol IS NOT NULL
+      AND coalesce(name, industry, description, url, logo, ceo, exchange, sector, CAST(marketcap AS VARCHAR), tag_1, tag_2, tag_3) IS NOT NULL)
+WHERE rn = 1
+"""
+
+UPDATE_SUBMISSIONS_SQL = """
+SELECT created_utc, id, author, url, title, selftext, stickied FROM (
+    SELECT *, row_number() OVER (PARTITION BY created_utc, id ORDER BY retrieved_on ASC NULLS LAST, author NULLS FIRST, url NULLS FIRST,
+        title NULLS FIRST, selftext NULLS FIRST, stickied NULLS FIRST) AS rn
+    FROM raw_submissions WHERE created_utc IS NOT NULL AND id IS NOT NULL) WHERE rn = 1
+"""
+
+UPDATE_COMMENTS_SQL = _one_per_comment_key(
+    f"""SELECT * FROM ({_CONFORMED}) WHERE submission_id IN (SELECT id FROM raw_submissions
+        WHERE {_DAY} BETWEEN DATE '{LOAD_RANGE[0]}' AND DATE '{LOAD_RANGE[1]}')"""
+)
