@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.columns import epoch_of_py_date, in_utc_days, utc_date_of_epoch
 from tickerlake.operators import activity, audit, clean
 from tickerlake.plans import sqlparts
-from tickerlake.operators.dedup import first_per_key_by_columns
+from tickerlake.operators.dedup import ascending, first_per_key, first_per_key_by_columns
 from tickerlake.schemas import (
     COMMENT_STORE_COLUMNS,
     COMPANY_EXPORT_SCHEMA,
@@ -105,7 +105,7 @@ def load_company_profiles_into(spark: SparkSession, profiles: DataFrame, store:
     """Company dimension keyed by symbol: all-NULL detail rows dropped, only new symbols appended."""
     detail = [c for c in clean.PROFILE_DETAIL_COLUMNS if not c.startswith("tag_")]
     rows = profiles.where(~clean.profile_all_null(profiles)).select("symbol", *detail, clean.tag_array().alias("tags"))
-    one_per_symbol = first_per_key_by_columns(rows.where(F.col("symbol").isNotNull()), ["symbol"], detail)
+    one_per_symbol = first_per_key(rows.where(F.col("symbol").isNotNull()), ["symbol"], ascending([*detail, "tags"]))
     append_new_keys(spark, store, one_per_symbol, ["symbol"])
     return spark.read.parquet(store).select("symbol", *detail, "tags")
 
