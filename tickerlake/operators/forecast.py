@@ -71,7 +71,8 @@ def analogue_forecast(prices: DataFrame, key: str, order: str, price: str, past:
     n_exact = F.count_if(F.col("rmse") == 0).over(per_key)
     inv = F.when(F.col("rmse") == 0, F.lit(None)).otherwise(1.0 / F.col("rmse"))
     weight = F.when(n_exact > 0, F.when(F.col("rmse") == 0, 1.0 / n_exact).otherwise(0.0)).otherwise(inv / F.sum(inv).over(per_key))
-    weighted = best.select(key, weight.alias("w"), F.posexplode("following").alias("pos", "r"))
+    weights = best.select(key, weight.alias("w"), "following")
+    weighted = weights.select(key, "w", F.posexplode("following").alias("pos", "r"))
     growth = weighted.groupBy(key, (F.col("pos") + 1).cast("int").alias("h")).agg(F.sum(F.col("w") * F.col("r")).alias("g"))
     last_price = prices.groupBy(key).agg(F.max_by(price, order).alias("p_last"))
     cum = Window.partitionBy(key).orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
