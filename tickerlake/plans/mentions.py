@@ -12,7 +12,7 @@ from tickerlake.plans import sqlparts
 from tickerlake.operators.clean import stock_symbols
 from tickerlake.operators.dedup import dedup_comments, first_per_key
 from tickerlake.session import new_work_dir
-from tickerlake.sources.store import VersionedTable, has_data, upsert
+from tickerlake.sources.store import VersionedTable, has_data, partitioned_writer, upsert
 from tickerlake.tables import read_table
 
 COUNT_RANGE = ("2021-05-01", "2021-12-31")
@@ -83,7 +83,7 @@ def daily_ticker_mentions(spark: SparkSession, folder: str) -> DataFrame:
     dated = mentions.thread_dated_comments(comments)
     per_thread = mentions.ticker_counts_per_submission(dated, _mention_pairs(spark, folder, comments))
     work = new_work_dir(spark, "daily_ticker_mentions")
-    per_thread.write.partitionBy("thread_date").parquet(f"{work}/thread_ticker_counts")
+    partitioned_writer(per_thread, "thread_date").parquet(f"{work}/thread_ticker_counts")
     stored = spark.read.parquet(f"{work}/thread_ticker_counts")
     mentions.daily_ticker_counts(stored).write.parquet(f"{work}/daily_ticker_counts")
     return spark.read.parquet(f"{work}/daily_ticker_counts").select(F.col("thread_date").cast("date"), "ticker", "mentions")
@@ -109,7 +109,7 @@ def update_analytics_table(spark: SparkSession, raw_comments: DataFrame, symbols
         "body",
         utc_date_of_epoch("created_utc").alias("date"),
     ).join(found, "comment_id", "left")
-    rows.write.mode("append").partitionBy("date").parquet(table)
+    partitioned_writer(rows, "date").mode("append").parquet(table)
     return spark.read.parquet(table).select("created_utc", "submission_id", "parent_id", "comment_id", "author", "body", "tickers")
 
 

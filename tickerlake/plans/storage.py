@@ -21,7 +21,15 @@ from tickerlake.schemas import (
 )
 from tickerlake.session import new_work_dir
 from tickerlake.sources import files
-from tickerlake.sources.store import VersionedTable, append_new_keys, has_data, insert_ignore, refresh_partitions, upsert
+from tickerlake.sources.store import (
+    VersionedTable,
+    append_new_keys,
+    has_data,
+    insert_ignore,
+    partitioned_writer,
+    refresh_partitions,
+    upsert,
+)
 from tickerlake.tables import read_table
 
 SCAN_COLUMNS = ("id", "created_utc", "author", "body")
@@ -68,7 +76,7 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Tag each comment record with the first rule it fails; rejected rows go to a quarantine folder."""
     tagged = clean.quarantine_reason(read_table(spark, folder, "raw_comments"))
     work = new_work_dir(spark, "quarantine_records")
-    tagged.write.partitionBy("reason").parquet(f"{work}/checked")
+    partitioned_writer(tagged, "reason").parquet(f"{work}/checked")
     checked = spark.read.parquet(f"{work}/checked")
     checked.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
     checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{work}/good")

@@ -22,6 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def partitioned_writer(df: DataFrame, *partition_cols: str):
+    """A writer laid out by ``partition_cols``.
+
+    The rebalance hint lets adaptive execution split a hot partition value
+    over several tasks and merge small ones, so each value gets a few
+    right-sized files instead of one file per upstream task.
+    """
+    return df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -69,10 +79,8 @@ def append_new_keys(
     ``batch`` must already hold one row per key.
     """
     fresh = new_rows(spark, store_path, batch, keys, partition_col)
-    writer = fresh.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(store_path)
+    writer = partitioned_writer(fresh, partition_col) if partition_col else fresh.write
+    writer.mode("append").parquet(store_path)
     return fresh
 
 
@@ -113,10 +121,8 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         version = (self.current_version() or 0) + 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(version))
+        writer = partitioned_writer(df, *partition_by) if partition_by else df.write
+        writer.mode("errorifexists").parquet(self.path(version))
         return version
 
 
@@ -151,9 +157,4 @@ def update_columns(stored: DataFrame, updates: DataFrame, keys: Sequence[str], c
 
 def refresh_partitions(view: DataFrame, view_path: str, partition_col: str) -> None:
     """Rewrite only the partitions present in ``view`` (dynamic partition overwrite)."""
-    (
-        view.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(view_path)
-    )
+    partitioned_writer(view, partition_col).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(view_path)
