@@ -282,3 +282,10 @@ FROM raw_comments WHERE author = 'ForumModBot' OR contains(author, 'bot')
 """
 
 DEDUP_BY_KEY_SQL = sqlparts.DEDUP_COMMENTS
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT id, match_text, CASE WHEN match_text = '' THEN []::VARCHAR[] ELSE string_split(match_text, ' ') END AS tokens, article_text
+FROM (SELECT id, lower(replace(replace(trim(regexp_replace(body, '{sqlparts.WHITE_SPACE_RUN}', ' ', 'g')), ':', ''), ';', '')) AS match_text,
+             replace(replace(body, chr(10), ' '), '''', '') AS article_text
+      FROM raw_comments WHERE body IS NOT NULL)
+"""
