@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import after_first_underscore, epoch_of_py_date, thread_of, utc_date_of_epoch
+from tickerlake.operators.ordering import sequence_number
 
 
 def keyed_comments(comments: DataFrame) -> DataFrame:
@@ -181,15 +182,16 @@ def activity_dashboard(submissions: DataFrame, comments: DataFrame, n: int = 30)
 def threads_by_comment_count(latest: DataFrame, as_of: dt.date | str, days: int) -> DataFrame:
     """Threads created in the ``days`` days ending on ``as_of`` with comments, busiest first.
 
-    The ranking is global, so it runs on the look-back slice only; the date
-    filter is pushed to the scan as an epoch range.
+    The date filter reaches the scan as an epoch range. The global rank comes
+    from ``sequence_number`` (a range-partitioned sort plus per-task offsets),
+    not from a window without a partition key, which would run in one task.
     """
     as_of = dt.date.fromisoformat(str(as_of))
     lo = epoch_of_py_date(as_of - dt.timedelta(days=days - 1))
     hi = epoch_of_py_date(as_of) + 86400
     recent = latest.where((F.col("created_utc") >= lo) & (F.col("created_utc") < hi) & (F.col("num_comments") > 0))
-    w = Window.orderBy(F.col("num_comments").desc(), F.col("id").asc())
-    return recent.select(F.row_number().over(w).cast("bigint").alias("rank"), "id", "num_comments", "created_utc")
+    ranked = sequence_number(recent.select("id", "num_comments", "created_utc"), [F.col("num_comments").desc(), F.col("id").asc()], name="rank")
+    return ranked.select(F.col("rank").cast("bigint").alias("rank"), "id", "num_comments", "created_utc")
 
 
 def top_threads_per_window(latest: DataFrame, start: dt.date | str, end: dt.date | str, k: int) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import after_first_underscore, epoch_of_date, thread_of, utc_date_of_epoch
+from tickerlake.operators.ordering import sequence_number
 
 DAILY_FLAIRS = ("Daily Discussion", "Weekend Discussion")
 
@@ -173,12 +174,13 @@ def plan_backfill_windows(missing: DataFrame) -> DataFrame:
 def batch_comment_ids(listed: DataFrame, threads: DataFrame, size: int = 400) -> DataFrame:
     """Cut each thread's ascending distinct listed ids into comma-joined batches of ``size``.
 
-    Positions come from a per-thread ``row_number``; the batches themselves
-    are bounded groups of ``size`` ids.
+    Positions within a thread come from ``sequence_number``, which splits a
+    thread with very many ids over many tasks; each batch is then a group
+    of at most ``size`` ids.
     """
     pairs = listed.join(threads.select("submission_id").distinct(), "submission_id", "left_semi")
-    w = Window.partitionBy("submission_id").orderBy("comment_id")
-    numbered = pairs.withColumn("batch_no", F.floor((F.row_number().over(w) - 1) / size).cast("int"))
+    numbered = sequence_number(pairs, ["comment_id"], ["submission_id"], "_pos")
+    numbered = numbered.withColumn("batch_no", F.floor((F.col("_pos") - 1) / size).cast("int"))
     return (
         numbered.groupBy("submission_id", "batch_no")
         .agg(F.array_sort(F.collect_list("comment_id")).alias("_ids"))

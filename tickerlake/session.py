@@ -56,4 +56,5 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df):
     """Materialize ``df`` in the shared checkpoint folder (reliable, not local)."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
