@@ -136,8 +136,8 @@ def resolve_snapshots(
 
     A snapshot covers the days between its two bounds in either order.  Each
     pair (d, d + 1), start <= d < end, goes to the latest snapshot holding
-    both days; the resolved pair list is bounded by the range length and is
-    attached to every ticker.
+    both days. The output is by definition one row per (pair, ticker); the
+    pair list is bounded by the range length and broadcast.
     """
     start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     lo = F.least("from_date", "to_date")
@@ -152,6 +152,12 @@ def resolve_snapshots(
         .agg(F.max("insert_date").alias("insert_date"))
         .select("insert_date", "from_day", F.date_add("from_day", 1).alias("to_day"))
     )
+    if end_d <= start_d:
+        return pairs.select("insert_date", "from_day", "to_day", F.lit(None).cast("string").alias("ticker")).where(F.lit(False))
     if (end_d - start_d).days <= MAX_BROADCAST_DAYS:
         pairs = F.broadcast(pairs)
-    return tickers.select("ticker").distinct().crossJoin(pairs).select("insert_date", "from_day", "to_day", "ticker")
+    # Each ticker is expanded to the requested days (a parameter-bounded
+    # sequence) and equi-joined with the resolved pairs on the day.
+    days = F.sequence(_date(start_d), _date(end_d - dt.timedelta(days=1)))
+    per_ticker = tickers.select("ticker").distinct().select("ticker", F.explode(days).alias("from_day"))
+    return per_ticker.join(pairs, "from_day").select("insert_date", "from_day", "to_day", "ticker")

@@ -97,16 +97,16 @@ def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
     profiles.where(~no_detail).write.parquet(f"{work}/company_profiles")
     c = comments.agg(F.count("*").alias("n"), F.count_if(no_thread).alias("t"), F.count_if(no_body).alias("b"))
     p = profiles.agg(F.count("*").alias("n"), F.count_if(no_detail).alias("d"))
-    rows = c.crossJoin(p.withColumnRenamed("n", "pn"))
-    return rows.select(
+    comment_rules = c.select(
         F.inline(
             F.array(
                 F.struct(F.lit("comments_no_thread").alias("rule"), F.col("t").alias("removed"), (F.col("n") - F.col("t")).alias("kept")),
                 F.struct(F.lit("comments_no_body").alias("rule"), F.col("b").alias("removed"), (F.col("n") - F.col("b")).alias("kept")),
-                F.struct(F.lit("profiles_all_null").alias("rule"), F.col("d").alias("removed"), (F.col("pn") - F.col("d")).alias("kept")),
             )
         )
     )
+    profile_rule = p.select(F.lit("profiles_all_null").alias("rule"), F.col("d").alias("removed"), (F.col("n") - F.col("d")).alias("kept"))
+    return comment_rules.unionByName(profile_rule)
 
 
 def load_company_profiles_into(spark: SparkSession, profiles: DataFrame, store: str) -> DataFrame:
