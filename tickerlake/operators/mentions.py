@@ -1,8 +1,8 @@
 """Stock-symbol mentions in forum text.
 
-The symbol dictionary is small and joins the exploded words with a hash join
-(broadcast when its size is under the planner's threshold), instead of testing
-every symbol against every comment.  The matchers differ on purpose:
+The symbol dictionary joins the exploded words with a hash join, instead of
+testing every symbol against every comment; it is broadcast after its row
+count is checked (``lookup.bounded_broadcast``).  The matchers differ on purpose:
 
 * exact: case-sensitive words split on single spaces, no stop list;
 * titles: upper-cased words split on any white space, stop list applied;
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import thread_of, utc_date_of_epoch
 from tickerlake.functions.text import UNICODE_SPACE_RUN, article_text, match_text_for_lookup
+from tickerlake.operators.lookup import bounded_broadcast
 
 NOUN_TAGS = ("NOUN", "PROPN")
 
@@ -33,7 +34,7 @@ def noun_gated_mentions(comments: DataFrame, symbols: DataFrame, tags: DataFrame
         F.col("id").alias("comment_id"),
         F.explode(F.array_distinct(F.split(match_text_for_lookup("body"), " "))).alias("token"),
     )
-    lookup = symbols.select(F.lower("ticker").alias("token"), F.upper("ticker").alias("ticker")).distinct()
+    lookup = bounded_broadcast(symbols.select(F.lower("ticker").alias("token"), F.upper("ticker").alias("ticker")).distinct())
     candidates = tokens.join(lookup, "token")
     tagged = tags.select("comment_id").distinct()
     nouns = (
@@ -54,7 +55,7 @@ def tickers_per_comment(mentions: DataFrame) -> DataFrame:
 def tickers_exact(comments: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per comment, symbols equal to a single-space-separated word (case-sensitive); NULL when none."""
     words = comments.select(F.col("id").alias("comment_id"), F.explode(F.array_distinct(F.split("body", " "))).alias("ticker"))
-    found = tickers_per_comment(words.join(symbols.select("ticker").distinct(), "ticker"))
+    found = tickers_per_comment(words.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker"))
     return comments.select(F.col("id").alias("comment_id")).join(found, "comment_id", "left")
 
 
@@ -62,7 +63,7 @@ def tickers_in_titles(titles: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per submission, a presence map symbol -> 1 of symbols among the upper-cased title words; NULL when none."""
     words = titles.select("id", F.explode(F.array_distinct(F.split(F.upper("title"), UNICODE_SPACE_RUN))).alias("ticker"))
     found = (
-        words.join(symbols.select("ticker").distinct(), "ticker")
+        words.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker")
         .groupBy("id")
         .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("ticker", F.lit(1).cast("bigint"))))).alias("tickers"))
     )
@@ -72,7 +73,8 @@ def tickers_in_titles(titles: DataFrame, symbols: DataFrame) -> DataFrame:
 def found_in_tags(tags: DataFrame, symbols: DataFrame) -> DataFrame:
     """(comment_id, tickers text): PROPN tokens that, upper-cased and stripped of '$' and end punctuation, are symbols."""
     cleaned = F.regexp_replace(F.regexp_replace(F.upper("token"), r"^\$+", ""), r"[,.!?]+$", "")
-    hits = tags.where(F.col("pos") == "PROPN").select("comment_id", cleaned.alias("ticker")).join(symbols.select("ticker").distinct(), "ticker")
+    propn = tags.where(F.col("pos") == "PROPN").select("comment_id", cleaned.alias("ticker"))
+    hits = propn.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker")
     return hits.groupBy("comment_id").agg(F.array_join(F.array_sort(F.collect_set("ticker")), ", ").alias("tickers"))
 
 
@@ -105,7 +107,7 @@ def ticker_spans(comments: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     cleaned = comments.select(F.col("id").alias("comment_id"), article_text("body").alias("text"))
     words = cleaned.select("comment_id", "text", F.explode(F.array_distinct(F.transform(F.split("text", " "), F.upper))).alias("ticker"))
-    qualified = words.join(symbols.select("ticker").distinct(), "ticker")
+    qualified = words.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker")
     starts = qualified.select("comment_id", "text", "ticker", F.explode(_occurrence_starts(F.col("text"), F.col("ticker"))).alias("start"))
     end = F.col("start") + F.char_length("ticker")
     before = F.when(F.col("start") == 0, F.lit("")).otherwise(F.substring("text", F.col("start"), F.lit(1)))
