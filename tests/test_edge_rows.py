@@ -217,3 +217,62 @@ def test_json_round_trip_keeps_text(spark, scratch):
     df = spark.createDataFrame(rows, RAW_COMMENT_SCHEMA)
     files.write_json_dump(df, f"{scratch}/dump")
     assert files.read_json_lines(spark, f"{scratch}/dump", RAW_COMMENT_SCHEMA).collect() == df.collect()
+
+
+def test_deleted_share_counts_each_comment_once(spark):
+    rows = comments(
+        spark,
+        [
+            (86400, 1, "a", "t3_x", "t3_x", "u", "x", "hello", "s"),
+            (86400, 2, "a", "t3_x", "t3_x", "[deleted]", "x", "[deleted]", "s"),  # later retrieval of a
+            (86401, 1, "b", "t3_x", "t3_x", "v", "x", "[removed]", "s"),
+            (86402, 1, "c", "t3_x", "t3_x", "w", "x", None, "s"),
+            (86402, 1, "c", "t3_x", "t3_x", "w", "x", None, "s"),
+            (172800, 1, "d", "t3_y", "t3_y", None, "y", "ok", "s"),
+            (None, 1, "e", "t3_y", "t3_y", "[deleted]", "y", "[deleted]", "s"),
+            (172800, 1, None, "t3_y", "t3_y", "[deleted]", "y", "[deleted]", "s"),
+        ],
+    )
+    got = {r.date: tuple(r)[1:] for r in activity.deleted_share_per_day(rows).collect()}
+    assert got == {dt.date(1970, 1, 2): (3, 1, 1, 2 / 3), dt.date(1970, 1, 3): (1, 0, 0, 0.0)}
+
+
+def test_next_session_skips_weekends_and_holidays(spark):
+    sessions = spark.createDataFrame([(dt.date(2021, 7, d),) for d in (1, 2, 6, 7)], "date date")
+    got = sorted((r.day, r.next_session) for r in market.next_session_days(sessions).collect())
+    assert got == [
+        (dt.date(2021, 7, 1), dt.date(2021, 7, 2)),
+        (dt.date(2021, 7, 2), dt.date(2021, 7, 6)),
+        (dt.date(2021, 7, 3), dt.date(2021, 7, 6)),
+        (dt.date(2021, 7, 4), dt.date(2021, 7, 6)),
+        (dt.date(2021, 7, 5), dt.date(2021, 7, 6)),
+        (dt.date(2021, 7, 6), dt.date(2021, 7, 7)),
+    ]
+
+
+def test_mention_lead_and_correlation(spark):
+    daily = spark.createDataFrame(
+        [(dt.date(2021, 7, 2), "A", 1), (dt.date(2021, 7, 3), "A", 3), (dt.date(2021, 7, 6), "A", 2), (dt.date(2021, 7, 7), "A", 9), (dt.date(2021, 7, 2), "B", 4)],
+        "date date, ticker string, mentions bigint",
+    )
+    returns = spark.createDataFrame(
+        [("A", dt.date(2021, 7, 6), 0.1), ("A", dt.date(2021, 7, 7), 0.3), ("B", dt.date(2021, 7, 6), -0.2)],
+        "ticker string, date date, ret double",
+    )
+    sessions = spark.createDataFrame([(dt.date(2021, 7, d),) for d in (1, 2, 6, 7)], "date date")
+    lead = mentions.mention_return_lead(daily, returns, market.next_session_days(sessions))
+    got = sorted(tuple(r) for r in lead.collect())
+    assert got == [
+        (dt.date(2021, 7, 2), "A", 1, dt.date(2021, 7, 6), 0.1),
+        (dt.date(2021, 7, 2), "B", 4, dt.date(2021, 7, 6), -0.2),
+        (dt.date(2021, 7, 3), "A", 3, dt.date(2021, 7, 6), 0.1),
+        (dt.date(2021, 7, 6), "A", 2, dt.date(2021, 7, 7), 0.3),
+    ]
+    corr = {r.ticker: (r.days, r.corr_next_return) for r in mentions.mention_return_correlation(lead).collect()}
+    xs, ys = [1, 3, 2], [0.1, 0.1, 0.3]
+    mx, my = sum(xs) / 3, sum(ys) / 3
+    cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / 3
+    sx = math.sqrt(sum((x - mx) ** 2 for x in xs) / 3)
+    sy = math.sqrt(sum((y - my) ** 2 for y in ys) / 3)
+    assert corr["A"][0] == 3 and corr["A"][1] == pytest.approx(cov / (sx * sy))
+    assert corr["B"] == (1, None)

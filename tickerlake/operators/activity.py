@@ -215,3 +215,29 @@ def top_threads_per_window(latest: DataFrame, start: dt.date | str, end: dt.date
         .where(F.col("rank") <= k)
         .select("day", F.col("rank").cast("int").alias("rank"), "id", "num_comments")
     )
+
+
+def deleted_share_per_day(comments: DataFrame) -> DataFrame:
+    """Per UTC day of creation: comments, and how many any retrieval shows deleted or removed.
+
+    Each id is reduced first (partial aggregation map-side, so repeated
+    retrievals of one comment never meet in one task): it counts as deleted
+    when some retrieval has body or author '[deleted]', as removed when some
+    retrieval has body '[removed]'. ``gone_share`` is the share either way.
+    """
+    per_id = (
+        comments.where(F.col("id").isNotNull() & F.col("created_utc").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.min("created_utc").alias("created_utc"),
+            F.bool_or(F.coalesce((F.col("body") == "[deleted]") | (F.col("author") == "[deleted]"), F.lit(False))).alias("deleted"),
+            F.bool_or(F.coalesce(F.col("body") == "[removed]", F.lit(False))).alias("removed"),
+        )
+    )
+    daily = per_id.groupBy(utc_date_of_epoch("created_utc").alias("date")).agg(
+        F.count("*").alias("comments"),
+        F.count_if("deleted").alias("deleted"),
+        F.count_if("removed").alias("removed"),
+        F.count_if(F.col("deleted") | F.col("removed")).alias("gone"),
+    )
+    return daily.select("date", "comments", "deleted", "removed", (F.col("gone") / F.col("comments")).alias("gone_share"))

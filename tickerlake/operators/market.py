@@ -161,3 +161,16 @@ def resolve_snapshots(
     days = F.sequence(_date(start_d), _date(end_d - dt.timedelta(days=1)))
     per_ticker = tickers.select("ticker").distinct().select("ticker", F.explode(days).alias("from_day"))
     return per_ticker.join(pairs, "from_day").select("insert_date", "from_day", "to_day", "ticker")
+
+
+def next_session_days(sessions: DataFrame) -> DataFrame:
+    """(day, next_session): every calendar day from the first session to the day before the last,
+    with the first session date strictly after it.
+
+    The session calendar has one row per trading day (about 252 a year), so
+    ordering it in a single window is bounded by the calendar, not the data.
+    """
+    dates = sessions.select("date").distinct()
+    prev = F.lag("date").over(Window.orderBy("date"))
+    gaps = dates.select(prev.alias("prev"), F.col("date").alias("next_session")).where(F.col("prev").isNotNull())
+    return gaps.select(F.explode(F.sequence("prev", F.date_sub("next_session", 1))).alias("day"), "next_session")

@@ -151,3 +151,42 @@ def ticker_counts_per_submission(dated: DataFrame, mentions: DataFrame) -> DataF
 def daily_ticker_counts(per_thread: DataFrame) -> DataFrame:
     """Per (thread date, symbol): mentions summed over threads dated that day."""
     return per_thread.groupBy("thread_date", "ticker").agg(F.sum("mentions").cast("bigint").alias("mentions"))
+
+
+def daily_mentions(comments: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(date, ticker, mentions): comments mentioning each symbol per UTC day of the comment.
+
+    ``comments`` holds one row per id; ``mentions`` distinct (comment_id, ticker) pairs.
+    """
+    days = comments.where(F.col("created_utc").isNotNull()).select(
+        F.col("id").alias("comment_id"), utc_date_of_epoch("created_utc").alias("date")
+    )
+    return mentions.join(days, "comment_id").groupBy("date", "ticker").agg(F.count("*").alias("mentions"))
+
+
+def mention_return_lead(daily: DataFrame, returns: DataFrame, next_days: DataFrame) -> DataFrame:
+    """Daily mention counts beside the simple return of the next session after the mention day.
+
+    ``returns`` holds (ticker, date, ret) on session days; ``next_days`` maps
+    each calendar day to the next session (a calendar-sized table, broadcast
+    after its size is checked). Rows without a next-session return drop out.
+    """
+    lead = daily.join(bounded_broadcast(next_days.withColumnRenamed("day", "date")), "date")
+    after = returns.select("ticker", F.col("date").alias("next_session"), F.col("ret").alias("next_return"))
+    return lead.join(after, ["ticker", "next_session"]).select("date", "ticker", "mentions", "next_session", "next_return")
+
+
+def mention_return_correlation(lead: DataFrame) -> DataFrame:
+    """Per symbol: mention days and the Pearson correlation of mentions with the next-session return.
+
+    The correlation is the population covariance over the product of the
+    population standard deviations: NULL when either series is constant,
+    which includes a single day. The moments are aggregated partially
+    map-side, so a heavily mentioned symbol is no hot group.
+    """
+    x = F.col("mentions").cast("double")
+    spread = F.stddev_pop(x) * F.stddev_pop("next_return")
+    return lead.groupBy("ticker").agg(
+        F.count("*").alias("days"),
+        F.when(spread > 0, F.try_divide(F.covar_pop(x, "next_return"), spread)).alias("corr_next_return"),
+    )

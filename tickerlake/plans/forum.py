@@ -150,6 +150,14 @@ def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_comments(_comments(spark, folder))
 
 
+def deleted_share_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the share of comments that some retrieval shows deleted or removed.
+
+    A rising share on a day marks threads whose archive lost content after
+    the fact, which a reload from fresher dumps cannot bring back.
+    """
+    return activity.deleted_share_per_day(_comments(spark, folder))
+
 # Reference statements (DuckDB) of what the jobs above return.
 _DAY = sqlparts.utc_day("created_utc")
 _KEYED = f"SELECT {_DAY} AS date, {sqlparts.THREAD} AS submission_id, id FROM raw_comments WHERE created_utc IS NOT NULL AND id IS NOT NULL"
@@ -289,3 +297,14 @@ FROM (SELECT id, lower(replace(replace(trim(regexp_replace(body, '{sqlparts.WHIT
              replace(replace(body, chr(10), ' '), '''', '') AS article_text
       FROM raw_comments WHERE body IS NOT NULL)
 """
+
+DELETED_SHARE_PER_DAY_SQL = f"""
+WITH p AS (SELECT id, min(created_utc) AS created_utc,
+                  bool_or(coalesce(body = '[deleted]' OR author = '[deleted]', false)) AS is_deleted,
+                  bool_or(coalesce(body = '[removed]', false)) AS is_removed
+           FROM raw_comments WHERE id IS NOT NULL AND created_utc IS NOT NULL GROUP BY 1)
+SELECT {sqlparts.utc_day('created_utc')} AS date, count(*) AS comments,
+       count(*) FILTER (WHERE is_deleted) AS deleted, count(*) FILTER (WHERE is_removed) AS removed,
+       count(*) FILTER (WHERE is_deleted OR is_removed) / count(*) AS gone_share
+FROM p GROUP BY 1
+"""

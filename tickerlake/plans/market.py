@@ -27,7 +27,8 @@ def _closes(spark: SparkSession, folder: str) -> DataFrame:
     return daily_closes(read_table(spark, folder, "daily_bars").select("ticker", "t", "c"))
 
 
-def _stock_returns(spark: SparkSession, folder: str) -> DataFrame:
+def stock_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """(ticker, date, close, ret): simple returns of every stock on the session calendar."""
     dense = market.on_session_calendar(market.stocks_only(_closes(spark, folder)), read_table(spark, folder, "trading_sessions"))
     return market.simple_returns(dense)
 
@@ -54,7 +55,7 @@ def align_to_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def simple_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily simple returns per stock on the session calendar."""
-    return _stock_returns(spark, folder)
+    return stock_returns(spark, folder)
 
 
 def log_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +70,13 @@ def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def drawdown_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Returns around each one-day fall of more than 10 percent."""
-    return market.drawdown_windows(_stock_returns(spark, folder))
+    return market.drawdown_windows(stock_returns(spark, folder))
 
 
 def mark_events(spark: SparkSession, folder: str) -> DataFrame:
     """Returns from the first earnings date onward with earnings days flagged."""
     events = market.parse_earnings(read_table(spark, folder, "earnings_dates"))
-    return market.mark_events(_stock_returns(spark, folder), events)
+    return market.mark_events(stock_returns(spark, folder), events)
 
 
 def pivot_prices(spark: SparkSession, folder: str) -> DataFrame:

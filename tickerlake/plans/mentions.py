@@ -11,6 +11,8 @@ from tickerlake.operators import mentions
 from tickerlake.plans import sqlparts
 from tickerlake.operators.clean import stock_symbols
 from tickerlake.operators.dedup import dedup_comments, first_per_key
+from tickerlake.operators.market import next_session_days
+from tickerlake.plans.market import SIMPLE_RETURNS_SQL, stock_returns
 from tickerlake.session import new_work_dir
 from tickerlake.sources.store import VersionedTable, has_data, partitioned_writer, upsert
 from tickerlake.tables import read_table
@@ -89,6 +91,25 @@ def daily_ticker_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/daily_ticker_counts").select(F.col("thread_date").cast("date"), "ticker", "mentions")
 
 
+def mention_return_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and symbol, the comments mentioning it beside the next session's simple return.
+
+    Mentions are dated by the comment's UTC day and found by the noun-gated
+    matcher; returns come from the session-calendar series of each stock. A
+    mention day maps to the first session strictly after it, so the pairing
+    shows whether talk on a day runs ahead of the next price move.
+    """
+    comments = _keyed_comments(spark, folder)
+    daily = mentions.daily_mentions(comments, _mention_pairs(spark, folder, comments))
+    next_days = next_session_days(read_table(spark, folder, "trading_sessions"))
+    return mentions.mention_return_lead(daily, stock_returns(spark, folder), next_days)
+
+
+def mention_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, how strongly daily mention counts move with the next session's return."""
+    return mentions.mention_return_correlation(mention_return_lead(spark, folder))
+
+
 def update_analytics_table(spark: SparkSession, raw_comments: DataFrame, symbols: DataFrame, tags: DataFrame, table: str) -> DataFrame:
     """Add comments not yet in the analytics table, with their symbols, laid out by day.
 
@@ -210,3 +231,23 @@ WITH c AS ({_KEYED}),
 SELECT to_timestamp(created_utc) AS created_utc, {sqlparts.THREAD} AS submission_id, parent_id, id AS comment_id, author, body, f.tickers
 FROM c LEFT JOIN f ON f.comment_id = c.id
 """
+
+MENTION_RETURN_LEAD_SQL = f"""
+WITH c AS ({_KEYED}),
+     m AS ({sqlparts.noun_gated('SELECT * FROM c', STOP_WORDS)}),
+     daily AS (SELECT {sqlparts.utc_day('c.created_utc')} AS date, m.ticker, count(*) AS mentions
+               FROM m JOIN c ON c.id = m.comment_id GROUP BY 1, 2),
+     s AS (SELECT DISTINCT date FROM trading_sessions),
+     nx AS (SELECT d.date AS day, min(s.date) AS next_session FROM (SELECT DISTINCT date FROM daily) d JOIN s ON s.date > d.date
+            WHERE d.date >= (SELECT min(date) FROM s) GROUP BY 1),
+     r AS ({SIMPLE_RETURNS_SQL})
+SELECT daily.date, daily.ticker, daily.mentions, nx.next_session, r.ret AS next_return
+FROM daily JOIN nx ON nx.day = daily.date JOIN r ON r.ticker = daily.ticker AND r.date = nx.next_session
+"""
+
+MENTION_RETURN_CORRELATION_SQL = f"""
+SELECT ticker, count(*) AS days,
+       CASE WHEN count(*) >= 2 AND stddev_pop(mentions) > 0 AND stddev_pop(next_return) > 0
+            THEN corr(mentions::DOUBLE, next_return) END AS corr_next_return
+FROM ({MENTION_RETURN_LEAD_SQL}) GROUP BY 1
+"""
