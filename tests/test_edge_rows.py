@@ -276,3 +276,28 @@ def test_mention_lead_and_correlation(spark):
     sy = math.sqrt(sum((y - my) ** 2 for y in ys) / 3)
     assert corr["A"][0] == 3 and corr["A"][1] == pytest.approx(cov / (sx * sy))
     assert corr["B"] == (1, None)
+
+
+def test_top_authors_per_month(spark):
+    jan, feb = 1609459200, 1612137600  # 2021-01-01 and 2021-02-01, 00:00 UTC
+    rows = comments(
+        spark,
+        [
+            (jan, 1, "a1", "t3_x", "t3_x", "zed", "x", "b", "s"),
+            (jan, 2, "a1", "t3_x", "t3_x", "zed", "x", "b", "s"),  # the same comment again
+            (jan, 1, "a2", "t3_x", "t3_x", "amy", "x", "b", "s"),
+            (jan, 1, "a3", "t3_x", "t3_x", "[deleted]", "x", "b", "s"),
+            (jan, 1, "a4", "t3_x", "t3_x", "[deleted]", "x", "b", "s"),
+            (jan, 1, "a5", "t3_x", "t3_x", None, "x", "b", "s"),
+            (jan, 1, "a6", "t3_x", "t3_x", "bob", "x", "b", "s"),
+            (jan, 1, "a7", "t3_x", "t3_x", "bob", "x", "b", "s"),
+            (feb, 1, "b1", "t3_y", "t3_y", "zed", "y", "b", "s"),
+            (None, 1, "b2", "t3_y", "t3_y", "zed", "y", "b", "s"),
+        ],
+    )
+    got = sorted(tuple(r) for r in activity.top_authors(rows, 2).collect())
+    assert got == [
+        (dt.date(2021, 1, 1), 1, "bob", 2),
+        (dt.date(2021, 1, 1), 2, "amy", 1),
+        (dt.date(2021, 2, 1), 1, "zed", 1),
+    ]

@@ -241,3 +241,21 @@ def deleted_share_per_day(comments: DataFrame) -> DataFrame:
         F.count_if(F.col("deleted") | F.col("removed")).alias("gone"),
     )
     return daily.select("date", "comments", "deleted", "removed", (F.col("gone") / F.col("comments")).alias("gone_share"))
+
+
+def top_authors(comments: DataFrame, k: int) -> DataFrame:
+    """Per calendar month (UTC), the ``k`` authors with most distinct comments.
+
+    NULL and '[deleted]' authors are left out; ties go to the smaller name.
+    Counts come from partial aggregation; the ``rank <= k`` filter becomes a
+    window-group limit that keeps each task's top ``k`` per month before the
+    shuffle, so a month's ranking never holds more than ``k`` rows per task.
+    """
+    known = comments.where(
+        F.col("id").isNotNull() & F.col("created_utc").isNotNull() & F.col("author").isNotNull() & (F.col("author") != "[deleted]")
+    )
+    month = F.trunc(utc_date_of_epoch("created_utc"), "month")
+    counts = known.groupBy(month.alias("month"), "author").agg(F.count_distinct("id").alias("comments"))
+    w = Window.partitionBy("month").orderBy(F.col("comments").desc(), F.col("author").asc())
+    ranked = counts.select("month", F.row_number().over(w).alias("rank"), "author", "comments")
+    return ranked.where(F.col("rank") <= k)

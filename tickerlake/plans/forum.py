@@ -17,6 +17,7 @@ LOOKBACK_AS_OF = "2021-11-30"
 LOOKBACK_DAYS = 7
 WINDOW_DAYS = ("2021-06-01", "2021-11-30")
 TOP_K = 1000
+TOP_AUTHORS = 10
 
 
 def _comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +159,10 @@ def deleted_share_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """
     return activity.deleted_share_per_day(_comments(spark, folder))
 
+def top_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the most active commenters: who carries the conversation."""
+    return activity.top_authors(_comments(spark, folder), TOP_AUTHORS)
+
 # Reference statements (DuckDB) of what the jobs above return.
 _DAY = sqlparts.utc_day("created_utc")
 _KEYED = f"SELECT {_DAY} AS date, {sqlparts.THREAD} AS submission_id, id FROM raw_comments WHERE created_utc IS NOT NULL AND id IS NOT NULL"
@@ -308,3 +313,12 @@ SELECT {sqlparts.utc_day('created_utc')} AS date, count(*) AS comments,
        count(*) FILTER (WHERE is_deleted OR is_removed) / count(*) AS gone_share
 FROM p GROUP BY 1
 """
+
+TOP_AUTHORS_SQL = f"""
+SELECT month, rank, author, comments FROM (
+    SELECT month, author, comments, row_number() OVER (PARTITION BY month ORDER BY comments DESC, author ASC) AS rank
+    FROM (SELECT CAST(date_trunc('month', {sqlparts.utc_day('created_utc')}) AS DATE) AS month, author, count(DISTINCT id) AS comments
+          FROM raw_comments WHERE id IS NOT NULL AND created_utc IS NOT NULL AND author IS NOT NULL AND author <> '[deleted]'
+          GROUP BY 1, 2))
+WHERE rank <= {TOP_AUTHORS}
+"""

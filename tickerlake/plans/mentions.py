@@ -12,7 +12,7 @@ from tickerlake.plans import sqlparts
 from tickerlake.operators.clean import stock_symbols
 from tickerlake.operators.dedup import dedup_comments, first_per_key
 from tickerlake.operators.market import next_session_days
-from tickerlake.plans.market import SIMPLE_RETURNS_SQL, stock_returns
+from tickerlake.plans import market as market_jobs
 from tickerlake.session import new_work_dir
 from tickerlake.sources.store import VersionedTable, has_data, partitioned_writer, upsert
 from tickerlake.tables import read_table
@@ -102,7 +102,7 @@ def mention_return_lead(spark: SparkSession, folder: str) -> DataFrame:
     comments = _keyed_comments(spark, folder)
     daily = mentions.daily_mentions(comments, _mention_pairs(spark, folder, comments))
     next_days = next_session_days(read_table(spark, folder, "trading_sessions"))
-    return mentions.mention_return_lead(daily, stock_returns(spark, folder), next_days)
+    return mentions.mention_return_lead(daily, market_jobs.stock_returns(spark, folder), next_days)
 
 
 def mention_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +240,7 @@ WITH c AS ({_KEYED}),
      s AS (SELECT DISTINCT date FROM trading_sessions),
      nx AS (SELECT d.date AS day, min(s.date) AS next_session FROM (SELECT DISTINCT date FROM daily) d JOIN s ON s.date > d.date
             WHERE d.date >= (SELECT min(date) FROM s) GROUP BY 1),
-     r AS ({SIMPLE_RETURNS_SQL})
+     r AS ({market_jobs.SIMPLE_RETURNS_SQL})
 SELECT daily.date, daily.ticker, daily.mentions, nx.next_session, r.ret AS next_return
 FROM daily JOIN nx ON nx.day = daily.date JOIN r ON r.ticker = daily.ticker AND r.date = nx.next_session
 """
