@@ -37,11 +37,14 @@ def build_session(master: str | None = None, app_name: str = "tickerlake", **con
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    A session without one (a single-machine run or a test) gets a fresh
-    temporary folder; a cluster must configure ``spark.checkpoint.dir``.
+    A single-machine session (``local`` master) without one gets a fresh
+    temporary folder. On a cluster a machine-local folder would lose work
+    with its executor, so an unset ``spark.checkpoint.dir`` is an error there.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) before running tickerlake jobs")
         path = tempfile.mkdtemp(prefix="tickerlake-")
         logging.getLogger(__name__).warning("spark.checkpoint.dir is unset; using %s for this session", path)
         spark.sparkContext.setCheckpointDir(path)

@@ -32,11 +32,15 @@ def conformed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return store_comments(raw).withColumn("date", utc_date_of_epoch("created_utc"))
 
 
-def store_batch(spark: SparkSession, batch: DataFrame, store_path: str, reject_path: str | None = None) -> None:
-    """Insert one micro-batch: reject NULL keys, one row per key, append new keys only."""
+def store_batch(spark: SparkSession, batch: DataFrame, store_path: str, reject_path: str | None = None, batch_id: int = 0) -> None:
+    """Insert one micro-batch: reject NULL keys, one row per key, append new keys only.
+
+    Rejects go to a folder of their own per batch id, overwritten when a
+    batch is replayed, so a restart does not repeat them.
+    """
     keyed = F.col("created_utc").isNotNull() & F.col("id").isNotNull()
     if reject_path:
-        batch.where(~keyed).write.mode("append").json(reject_path)
+        batch.where(~keyed).write.mode("overwrite").json(f"{reject_path}/batch_id={batch_id}")
     good = first_per_key_by_columns(batch.where(keyed), list(COMMENT_KEYS), ["retrieved_on"])
     append_new_keys(spark, store_path, good, list(COMMENT_KEYS), partition_col="date")
 
@@ -53,8 +57,8 @@ def start_live_ingest(
     """Start the ingest; with ``available_now`` it stops once the landed files are consumed."""
     stream = conformed_stream(spark, landing, max_files_per_trigger)
 
-    def _each(batch: DataFrame, _batch_id: int) -> None:
-        store_batch(spark, batch, store_path, reject_path)
+    def _each(batch: DataFrame, batch_id: int) -> None:
+        store_batch(spark, batch, store_path, reject_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(_each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
