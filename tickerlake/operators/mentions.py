@@ -13,7 +13,9 @@ count is checked (``lookup.bounded_broadcast``).  The matchers differ on purpose
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import thread_of, utc_date_of_epoch
@@ -23,28 +25,32 @@ from tickerlake.operators.lookup import bounded_broadcast
 NOUN_TAGS = ("NOUN", "PROPN")
 
 
-def noun_gated_mentions(comments: DataFrame, symbols: DataFrame, tags: DataFrame) -> DataFrame:
-    """Distinct (comment_id, ticker) pairs, ticker upper case.
+def noun_gated_mentions(comments: DataFrame, symbols: DataFrame, tags: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    """Distinct (comment_id, ticker) pairs, ticker upper case, plus the ``carry`` columns of the comment.
 
     A symbol is mentioned when its lower case equals a token of the comment's
     matching text and, if the comment has any tag rows, one of them tags that
     token (normalized the same way) NOUN or PROPN.
+
+    The tags are first reduced to one noun set per comment (partial
+    aggregation, so repeated tag rows collapse map-side; a set is bounded by
+    one comment's text). They join the comments on the comment id, which the
+    comment dedup has already partitioned by. Tokens are then exploded,
+    gated and matched against the broadcast symbol dictionary in one pass.
+    Columns a later step needs (thread, day) are carried along instead of
+    being joined back from the comments.
     """
-    tokens = comments.select(
-        F.col("id").alias("comment_id"),
-        F.explode(F.array_distinct(F.split(match_text_for_lookup("body"), " "))).alias("token"),
+    is_noun = F.col("pos").isin(*NOUN_TAGS)
+    noun_sets = tags.groupBy("comment_id").agg(
+        F.collect_set(F.when(is_noun, match_text_for_lookup("token"))).alias("nouns")
     )
+    gated = comments.select(F.col("id").alias("comment_id"), "body", *carry).join(noun_sets, "comment_id", "left")
+    extra = [c for c in gated.columns if c not in ("comment_id", "body", "nouns")]
+    tokens = gated.select(
+        "comment_id", *extra, "nouns", F.explode(F.array_distinct(F.split(match_text_for_lookup("body"), " "))).alias("token")
+    ).where(F.col("nouns").isNull() | F.array_contains("nouns", F.col("token")))
     lookup = bounded_broadcast(symbols.select(F.lower("ticker").alias("token"), F.upper("ticker").alias("ticker")).distinct())
-    candidates = tokens.join(lookup, "token")
-    tagged = tags.select("comment_id").distinct()
-    nouns = (
-        tags.where(F.col("pos").isin(*NOUN_TAGS))
-        .select("comment_id", match_text_for_lookup("token").alias("token"))
-        .distinct()
-    )
-    untagged_hits = candidates.join(tagged, "comment_id", "left_anti")
-    noun_hits = candidates.join(nouns, ["comment_id", "token"], "left_semi")
-    return untagged_hits.unionByName(noun_hits).select("comment_id", "ticker").distinct()
+    return tokens.join(lookup, "token").select("comment_id", "ticker", *extra).distinct()
 
 
 def tickers_per_comment(mentions: DataFrame) -> DataFrame:
@@ -138,13 +144,13 @@ def thread_dated_comments(comments: DataFrame) -> DataFrame:
 
 
 def ticker_counts_per_submission(dated: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Per (thread, symbol): mentioning comments, the thread dated by its earliest comment."""
+    """Per (thread, symbol): mentioning comments, the thread dated by its earliest comment.
+
+    ``mentions`` holds distinct (comment_id, ticker, submission_id) rows (the
+    thread carried by the matcher); ``dated`` every comment, for the dates.
+    """
     thread_date = dated.groupBy("submission_id").agg(F.min("date").alias("thread_date"))
-    counts = (
-        mentions.join(dated.select("comment_id", "submission_id"), "comment_id")
-        .groupBy("submission_id", "ticker")
-        .agg(F.count("*").alias("mentions"))
-    )
+    counts = mentions.groupBy("submission_id", "ticker").agg(F.count("*").alias("mentions"))
     return counts.join(thread_date, "submission_id").select("submission_id", "ticker", "thread_date", "mentions")
 
 
@@ -153,15 +159,12 @@ def daily_ticker_counts(per_thread: DataFrame) -> DataFrame:
     return per_thread.groupBy("thread_date", "ticker").agg(F.sum("mentions").cast("bigint").alias("mentions"))
 
 
-def daily_mentions(comments: DataFrame, mentions: DataFrame) -> DataFrame:
+def daily_mentions(mentions: DataFrame) -> DataFrame:
     """(date, ticker, mentions): comments mentioning each symbol per UTC day of the comment.
 
-    ``comments`` holds one row per id; ``mentions`` distinct (comment_id, ticker) pairs.
+    ``mentions`` holds distinct (comment_id, ticker, date) rows.
     """
-    days = comments.where(F.col("created_utc").isNotNull()).select(
-        F.col("id").alias("comment_id"), utc_date_of_epoch("created_utc").alias("date")
-    )
-    return mentions.join(days, "comment_id").groupBy("date", "ticker").agg(F.count("*").alias("mentions"))
+    return mentions.where(F.col("date").isNotNull()).groupBy("date", "ticker").agg(F.count("*").alias("mentions"))
 
 
 def mention_return_lead(daily: DataFrame, returns: DataFrame, next_days: DataFrame) -> DataFrame:

@@ -62,15 +62,16 @@ def enrich_with_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.enrich_with_tickers(analytics, found)
 
 
-def _mention_pairs(spark: SparkSession, folder: str, comments: DataFrame) -> DataFrame:
-    return mentions.noun_gated_mentions(comments, _symbols(spark, folder), read_table(spark, folder, "token_tags"))
+def _mention_pairs(spark: SparkSession, folder: str, comments: DataFrame, *carry) -> DataFrame:
+    return mentions.noun_gated_mentions(comments, _symbols(spark, folder), read_table(spark, folder, "token_tags"), carry)
+
 
 
 def ticker_counts_per_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Per thread and symbol, the comments mentioning it; threads dated by their earliest comment."""
     comments = _keyed_comments(spark, folder).where(in_utc_days("created_utc", *COUNT_RANGE))
     dated = mentions.thread_dated_comments(comments)
-    return mentions.ticker_counts_per_submission(dated, _mention_pairs(spark, folder, comments))
+    return mentions.ticker_counts_per_submission(dated, _mention_pairs(spark, folder, comments, thread_of().alias("submission_id")))
 
 
 def daily_ticker_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,7 @@ def daily_ticker_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-thread symbol counts, then the daily series per symbol; both are stored."""
     comments = _keyed_comments(spark, folder)
     dated = mentions.thread_dated_comments(comments)
-    per_thread = mentions.ticker_counts_per_submission(dated, _mention_pairs(spark, folder, comments))
+    per_thread = mentions.ticker_counts_per_submission(dated, _mention_pairs(spark, folder, comments, thread_of().alias("submission_id")))
     work = new_work_dir(spark, "daily_ticker_mentions")
     partitioned_writer(per_thread, "thread_date").parquet(f"{work}/thread_ticker_counts")
     stored = spark.read.parquet(f"{work}/thread_ticker_counts")
@@ -100,7 +101,7 @@ def mention_return_lead(spark: SparkSession, folder: str) -> DataFrame:
     shows whether talk on a day runs ahead of the next price move.
     """
     comments = _keyed_comments(spark, folder)
-    daily = mentions.daily_mentions(comments, _mention_pairs(spark, folder, comments))
+    daily = mentions.daily_mentions(_mention_pairs(spark, folder, comments, utc_date_of_epoch("created_utc").alias("date")))
     next_days = next_session_days(read_table(spark, folder, "trading_sessions"))
     return mentions.mention_return_lead(daily, market_jobs.stock_returns(spark, folder), next_days)
 
