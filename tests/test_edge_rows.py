@@ -301,3 +301,11 @@ def test_top_authors_per_month(spark):
         (dt.date(2021, 1, 1), 2, "amy", 1),
         (dt.date(2021, 2, 1), 1, "zed", 1),
     ]
+
+
+def test_sized_conf_scales_and_caps():
+    from tickerlake.session import sized_conf
+
+    assert sized_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+    assert sized_conf(1024**4)["spark.sql.shuffle.partitions"] == "8192"
+    assert sized_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == "100000"

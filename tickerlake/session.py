@@ -24,6 +24,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a cluster run over ``input_bytes`` of input.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (100 TB would give some 800k; the cap is 100k). Adaptive execution then merges
+    them to the advisory size and splits skewed ones. Scan splits are twice
+    that size, so each scan task reads a few row groups.
+    """
+    partitions = min(100_000, max(200, input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(2 * partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tickerlake", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
