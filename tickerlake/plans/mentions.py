@@ -62,21 +62,32 @@ def enrich_with_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.enrich_with_tickers(analytics, found)
 
 
-def _mention_pairs(spark: SparkSession, folder: str, comments: DataFrame, *carry) -> DataFrame:
-    return mentions.noun_gated_mentions(comments, _symbols(spark, folder), read_table(spark, folder, "token_tags"), carry)
+def _mention_pairs(spark: SparkSession, folder: str, comments: DataFrame, *carry, only: str | None = None) -> DataFrame:
+    symbols = _symbols(spark, folder)
+    if only:
+        symbols = symbols.where(F.upper("ticker") == only)
+    return mentions.noun_gated_mentions(comments, symbols, read_table(spark, folder, "token_tags"), carry)
 
 
+def _per_thread_counts(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
+    comments = _keyed_comments(spark, folder).where(in_utc_days("created_utc", *COUNT_RANGE))
+    dated = mentions.thread_dated_comments(comments)
+    pairs = _mention_pairs(spark, folder, comments, thread_of().alias("submission_id"), only=only)
+    return mentions.ticker_counts_per_submission(dated, pairs)
+
 
 def ticker_counts_per_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Per thread and symbol, the comments mentioning it; threads dated by their earliest comment."""
-    comments = _keyed_comments(spark, folder).where(in_utc_days("created_utc", *COUNT_RANGE))
-    dated = mentions.thread_dated_comments(comments)
-    return mentions.ticker_counts_per_submission(dated, _mention_pairs(spark, folder, comments, thread_of().alias("submission_id")))
+    return _per_thread_counts(spark, folder)
 
 
 def daily_ticker_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily mention series of one symbol."""
-    per_thread = ticker_counts_per_submission(spark, folder).where(F.col("ticker") == SERIES_TICKER)
+    """Daily mention series of one symbol.
+
+    The symbol is applied to the dictionary, before matching, so only its
+    mentions are counted at all; thread dates still come from every comment.
+    """
+    per_thread = _per_thread_counts(spark, folder, only=SERIES_TICKER)
     return mentions.daily_ticker_counts(per_thread).select("thread_date", "ticker", "mentions")
 
 
