@@ -8,8 +8,8 @@ then run on a single core. ``sequence_number`` instead:
 1. sorts globally by (groups, order); range partitioning splits a hot group
    over many tasks;
 2. tags each row with its task (partition) and its place within the task,
-   and cuts lineage in the shared checkpoint folder, so a retried task sees
-   the very same layout;
+   and writes that to the shared folder, so a retried task sees the very
+   same layout;
 3. counts each (task, group) piece, a table with at most one row per group
    plus one per task, and sums the counts of the earlier pieces of the group;
 4. joins the offsets back on (task, group), which spreads a hot group over
@@ -46,7 +46,8 @@ def sequence_number(df: DataFrame, order: Sequence[Column | str], groups: Sequen
             "*",
             part.alias(_PART),
             (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT)).alias(_LOCAL),
-        )
+        ),
+        "sequence",
     )
     pieces = tagged.groupBy(_PART, *groups).agg(F.count("*").alias("_n"), F.min(_LOCAL).alias(_FIRST))
     earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -75,7 +75,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tickerlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder (reliable, not local)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str = "lineage"):
+    """Write ``df`` as Parquet into a fresh folder under the shared folder and read it back.
+
+    One job computes each partition once (a reliable checkpoint of an
+    uncached plan computes it twice), and the copy survives the loss of any
+    executor: later stages never recompute the plan behind it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
