@@ -1,13 +1,16 @@
-"""Symbol spans over whole tables, checked against a plain-Python version of the same rule."""
+"""Jobs without a reference statement, checked against plain-Python versions over whole tables."""
 
+import json
 import os
 import unicodedata
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from tickerlake.functions.text import STOP_WORDS
 from tickerlake.operators import mentions
+from tickerlake.plans import forum as forum_jobs
 from tickerlake.plans import mentions as mention_jobs
 
 
@@ -40,3 +43,35 @@ def test_spans_match_plain_python(spark, data_dir, scale):
     for row in got:
         expected = _spans(row.text, symbols)
         assert [(s.start, s.end, s.label) for s in row.spans] == expected, row.comment_id
+
+
+def _decoded(text):
+    """The JSON value of ``text``, unwrapping strings that themselves hold JSON."""
+    if text is None:
+        return None
+    value = json.loads(text)
+    while isinstance(value, str):
+        try:
+            value = json.loads(value)
+        except ValueError:
+            break
+    return value
+
+
+def _canonical(value):
+    return None if value is None else json.dumps(value, sort_keys=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_nested_fields_round_trip(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    expected = Counter()
+    for table, source, field in (("raw_comments", "comment", "all_awardings"), ("raw_submissions", "submission", "gildings")):
+        for r in pq.read_table(os.path.join(folder, f"{table}.parquet"), columns=["id", "created_utc", field]).to_pylist():
+            expected[(source, r["id"], r["created_utc"], _canonical(_decoded(r[field])))] += 1
+    got = Counter()
+    for r in forum_jobs.serialize_nested(spark, folder).collect():
+        value = None if r.nested is None else json.loads(r.nested)
+        assert not isinstance(value, str), r.nested
+        got[(r.source, r.id, r.created_utc, _canonical(value))] += 1
+    assert got == expected
