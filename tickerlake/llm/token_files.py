@@ -20,6 +20,7 @@ chunk can be read alone.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -54,20 +55,20 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("place", p
 DOCUMENTS_DDL = "doc_id long, part int, place long, n_tokens long, ids binary"
 
 
-class WordIds(dict):
-    """Ids of words as little-endian 32-bit integers; each word is encoded when first met.
+class Encoded(dict):
+    """Ids of strings as little-endian 32-bit integers; each is encoded when first met.
 
     A full dictionary is emptied, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[bytes], bytes], limit: int):
         super().__init__()
         self.encode, self.limit = encode, limit
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[word] = array("I", self.encode(word.decode())).tobytes()
+        ids = self[key] = self.encode(key)
         return ids
 
 
@@ -75,19 +76,28 @@ class WordIds(dict):
 def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to ids (little-endian, 32 bits each).
 
-    ``by_word`` is for tokenizers that drop white space, ignore case and never join
-    text across white space: words are then encoded once and looked up after that.
+    ``by_word`` is for tokenizers that drop white space, ignore case and part
+    letters, digits and signs before merging. Words, and the runs of letters in
+    them, are then encoded once and looked up after that.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(text: bytes) -> bytes:
+        return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
     if not by_word:
-        return lambda text: array("I", encode(text.decode())).tobytes()
-    words = WordIds(encode)
+        return encode
+    plain = re.compile(rb"[!-&(-~]+").fullmatch  # visible ASCII without the apostrophe, which starts endings such as 's
+    runs = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+").findall
+    model = tokenizer.model
+    letters = Encoded(lambda run: array("I", [t.id for t in model.tokenize(run.decode())]).tobytes(), 1_000_000)
+
+    def encode_word(word: bytes) -> bytes:
+        return b"".join(map(letters.__getitem__, runs(word))) if plain(word) and word.islower() and b"<|" not in word else encode(word)
+
+    words = Encoded(encode_word, 300_000)
     # Special tokens are told apart by case, so texts that may hold one keep theirs.
     return lambda text: b"".join(map(words.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
@@ -153,8 +163,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = spark.sparkContext.broadcast(f.read())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     chunks = ordered.mapInArrow(lambda b: _write_chunks(b, tokenizer_json, by_word, end_id, chunk_ids), CHUNKS_DDL)
     chunks.write.parquet(f"{path}/chunks")
 
