@@ -35,28 +35,33 @@ Finder = Callable[[list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray, np.nd
 
 
 def minimiser_runs(hashes: np.ndarray, units: np.ndarray, window: int, short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window of each run of windows with one minimiser, and its hash. No window crosses texts."""
+    """First and last window of each run of windows with one minimiser, and its hash.
+
+    No window crosses texts. Text that repeats itself keeps its minimiser for long;
+    such runs are cut every ``window`` windows.
+    """
     n, width = int(units.sum()), window - short + 1
     if n < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)  # ties go to the left
-    span = 1
+    least, span = hashes, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if span < width:
         least = np.minimum(least[: len(least) - (width - span)], least[width - span :])
-    place = (least[: n - window + 1] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    least = least[: n - window + 1]
     ends = np.cumsum(units)
     long = units >= window
     inside = np.zeros(n + 2, np.int32)
     np.add.at(inside, (ends - units)[long], 1)
     np.add.at(inside, (ends - window + 1)[long], -1)
     inside = np.cumsum(inside[: n - window + 1]) > 0
-    new = np.r_[True, (place[1:] != place[:-1]) | ~inside[:-1]] & inside
-    over = np.r_[(place[1:] != place[:-1]) | ~inside[1:], True] & inside
-    first = np.flatnonzero(new)
-    return first, np.flatnonzero(over), hashes[place[first]]
+    changes = least[1:] != least[:-1]
+    first = np.flatnonzero(np.r_[True, changes | ~inside[:-1]] & inside)
+    last = np.flatnonzero(np.r_[changes | ~inside[1:], True] & inside)
+    pieces = (last - first) // window + 1
+    starts = np.repeat(first, pieces) + window * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    return starts, np.minimum(starts + window - 1, np.repeat(last, pieces)), least[starts]
 
 
 def _first_equal(strings: list[bytes]) -> np.ndarray:
@@ -65,6 +70,15 @@ def _first_equal(strings: list[bytes]) -> np.ndarray:
     return np.fromiter((seen.setdefault(s, i) for i, s in enumerate(strings)), np.int64, len(strings))
 
 
+def _repeats(strings: list[bytes], runs: np.ndarray, within: bool) -> np.ndarray:
+    """Which strings wholly repeat an earlier one; ``runs`` are in order of document and place."""
+    equal = _first_equal(strings)
+    earlier = runs["at"][equal] < runs["at"]
+    if within:
+        earlier |= (runs["key"][equal] != runs["key"]) | (runs["first"][equal] != runs["first"])
+    return earlier
+
+
 def _pack(batches: Iterator[pa.RecordBatch], read: Reader, window: int, short: int, buckets: int, within: bool) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=3)
 
@@ -81,8 +95,7 @@ def _pack(batches: Iterator[pa.RecordBatch], read: Reader, window: int, short: i
         runs["at"], runs["key"] = np.array([r[0] for r in rows], np.int64)[doc], np.array([r[1] for r in rows], np.int32)[doc]
         runs["first"], runs["units"] = first - offsets[doc], last - first + window
         runs["minimiser"] = minimisers >> np.uint64(32)
-        equal = _first_equal(strings)
-        repeat = (equal != np.arange(len(equal))) & (within | (runs["at"][equal] < runs["at"]))
+        repeat = _repeats(strings, runs, within)
         runs["size"] = np.where(repeat, 0, np.fromiter(map(len, strings), np.int64, len(strings)))
         bucket = (minimisers * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
@@ -141,8 +154,7 @@ def _find(batches: Iterator[pa.RecordBatch], find: Finder, within: bool) -> Iter
         order = order[_shared(runs["minimiser"][order])]
         runs, ends = runs[order], ends[order]
         strings = [text[a:b] for a, b in zip((ends - runs["size"]).tolist(), ends.tolist())]
-        equal = _first_equal(strings)
-        repeat = (equal != np.arange(len(equal))) & (within | (runs["at"][equal] < runs["at"]))
+        repeat = _repeats(strings, runs, within)
         found.append(runs[repeat])
         left = np.flatnonzero(~repeat)
         left = left[_shared(runs["minimiser"][left])]
