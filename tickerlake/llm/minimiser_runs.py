@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: Text that is packed at a time.
 PORTION_BYTES = 4_000_000
 
-RUN = np.dtype([("minimiser", "<u4"), ("size", "<u4"), ("first", "<i4"), ("units", "<i4"), ("key", "<i4"), ("at", "<i8")])
+RUN = np.dtype([("minimiser", "<u4"), ("size", "<u4"), ("first", "<i4"), ("units", "<i4"), ("key", "<i4"), ("at", "<i8"), ("again", "?")])
 SPANS_DDL = "at long, key int, first int, units int"
 
 #: Turns texts into packed bytes, starts and ends of their units there, hashes of the short runs, and the number of units of each text.
@@ -34,22 +34,23 @@ Reader = Callable[[list[bytes]], tuple[bytes, np.ndarray, np.ndarray, np.ndarray
 Finder = Callable[[list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def minimiser_runs(hashes: np.ndarray, units: np.ndarray, window: int, short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window of each run of windows with one minimiser, and its hash.
+def minimiser_runs(hashes: np.ndarray, units: np.ndarray, window: int, short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window of each run of windows with one minimiser, its hash, and whether it stands there more than once.
 
     No window crosses texts. Text that repeats itself keeps its minimiser for long;
     such runs are cut every ``window`` windows.
     """
     n, width = int(units.sum()), window - short + 1
     if n < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    least, span = hashes, 1
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
+    least, span = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64), 1  # ties go to the left
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if span < width:
         least = np.minimum(least[: len(least) - (width - span)], least[width - span :])
-    least = least[: n - window + 1]
+    place = (least[: n - window + 1] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    least = hashes[place]
     ends = np.cumsum(units)
     long = units >= window
     inside = np.zeros(n + 2, np.int32)
@@ -61,7 +62,8 @@ def minimiser_runs(hashes: np.ndarray, units: np.ndarray, window: int, short: in
     last = np.flatnonzero(np.r_[changes | ~inside[1:], True] & inside)
     pieces = (last - first) // window + 1
     starts = np.repeat(first, pieces) + window * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    return starts, np.minimum(starts + window - 1, np.repeat(last, pieces)), least[starts]
+    ends = np.minimum(starts + window - 1, np.repeat(last, pieces))
+    return starts, ends, least[starts], place[starts] != place[ends]
 
 
 def _first_equal(strings: list[bytes]) -> np.ndarray:
@@ -85,7 +87,7 @@ def _pack(batches: Iterator[pa.RecordBatch], read: Reader, window: int, short: i
     def portion(rows: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
         rows.sort()
         data, starts, ends, hashes, units = read([text for _, _, text in rows])
-        first, last, minimisers = minimiser_runs(hashes, units, window, short)
+        first, last, minimisers, again = minimiser_runs(hashes, units, window, short)
         if not len(first):
             return
         offsets = np.cumsum(units) - units
@@ -94,7 +96,7 @@ def _pack(batches: Iterator[pa.RecordBatch], read: Reader, window: int, short: i
         runs = np.empty(len(first), RUN)
         runs["at"], runs["key"] = np.array([r[0] for r in rows], np.int64)[doc], np.array([r[1] for r in rows], np.int32)[doc]
         runs["first"], runs["units"] = first - offsets[doc], last - first + window
-        runs["minimiser"] = minimisers >> np.uint64(32)
+        runs["minimiser"], runs["again"] = minimisers >> np.uint64(32), within & again
         repeat = _repeats(strings, runs, within)
         runs["size"] = np.where(repeat, 0, np.fromiter(map(len, strings), np.int64, len(strings)))
         bucket = (minimisers * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(buckets)
@@ -136,10 +138,10 @@ def _unpack(packed: list[bytes]) -> tuple[np.ndarray, bytes]:
     return np.concatenate(all_runs), b"".join(texts)
 
 
-def _shared(minimisers: np.ndarray) -> np.ndarray:
-    """Which of the sorted values occur more than once."""
-    same = minimisers[1:] == minimisers[:-1]
-    return np.r_[same, False] | np.r_[False, same] if len(minimisers) else np.empty(0, bool)
+def _shared(runs: np.ndarray) -> np.ndarray:
+    """Which of the runs, sorted by minimiser, can hold a repeated window: those whose minimiser occurs again."""
+    same = runs["minimiser"][1:] == runs["minimiser"][:-1]
+    return np.r_[same, False] | np.r_[False, same] | runs["again"] if len(runs) else np.empty(0, bool)
 
 
 def _find(batches: Iterator[pa.RecordBatch], find: Finder, within: bool) -> Iterator[pa.RecordBatch]:
@@ -148,16 +150,15 @@ def _find(batches: Iterator[pa.RecordBatch], find: Finder, within: bool) -> Iter
         runs, text = _unpack([packed for _, packed in group])
         ends = np.cumsum(runs["size"], dtype=np.int64)
         found = [runs[runs["size"] == 0]]
-        # Only strings whose minimiser occurs again can hold a repeated window.
         order = np.lexsort((runs["first"], runs["key"], runs["at"], runs["minimiser"]))
         order = order[runs["size"][order] > 0]
-        order = order[_shared(runs["minimiser"][order])]
+        order = order[_shared(runs[order])]
         runs, ends = runs[order], ends[order]
         strings = [text[a:b] for a, b in zip((ends - runs["size"]).tolist(), ends.tolist())]
         repeat = _repeats(strings, runs, within)
         found.append(runs[repeat])
         left = np.flatnonzero(~repeat)
-        left = left[_shared(runs["minimiser"][left])]
+        left = left[_shared(runs[left])]
         if len(left):
             row, first, units = find([strings[i] for i in left.tolist()], runs[left])
             some = runs[left][row]
