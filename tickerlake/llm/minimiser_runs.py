@@ -170,22 +170,23 @@ def _find(batches: Iterator[pa.RecordBatch], find: Finder, within: bool) -> Iter
 
 
 def repeated_spans(docs: DataFrame, read: Reader, find: Finder, window: int, short: int, within: bool) -> DataFrame:
-    """Each row of ``docs`` (``doc_id``, ``text``) as ``doc_id``, ``text`` (bytes) and ``spans``: the units that repeated windows cover.
+    """Each row of ``docs`` as ``doc_id``, ``text`` (bytes), ``spans`` (the units that repeated windows cover) and ``row`` (all its other columns).
 
     A window is repeated if it also starts in a document with a smaller id or, with
     ``within``, earlier in the same one. Spans (``first`` unit and number of ``units``)
     may overlap; without any, ``spans`` is null. Null texts count as empty. Documents
     without an id count as the first. Rows that share id and text are one document
-    and get the same spans. Other columns are left out.
+    and get the same spans.
     """
     text = F.coalesce("text", F.lit(""))
     at = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    texts = docs.select(at.alias("at"), F.hash(text).alias("key"), text.cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("given")]
+    texts = docs.select(at.alias("at"), F.hash(text).alias("key"), text.cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.struct(*others).alias("row"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.select("at", "key", "text").mapInArrow(lambda b: _pack(b, read, window, short, buckets, within), "bucket int, packed binary")
     spans = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(lambda b: _find(b, find, within), SPANS_DDL)
     by_doc = spans.groupBy("at", "key").agg(F.collect_list(F.struct("first", "units")).alias("spans"))
-    return texts.join(by_doc, ["at", "key"], "left").select("doc_id", "text", "spans")
+    return texts.join(by_doc, ["at", "key"], "left").select("doc_id", "text", "spans", "row")
 
 
 def covered(spans: list[dict] | None, n_units: int) -> np.ndarray:

@@ -75,13 +75,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
             out = []
-            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns[:3])):
                 words = text.split()
                 gone = covered(spans, len(words)) if spans else np.zeros(len(words), bool)
                 if spans:
                     text = cut_words(text, words, gone)
                 out.append((doc_id, len(words), int(gone.sum()), text.decode()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), OUTPUT.types)], schema=OUTPUT)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*out), OUTPUT.types)), batch.column(3)], names=[*OUTPUT.names, "row"])
 
 
 def cut_words(text: bytes, words: list[bytes], gone: np.ndarray) -> bytes:
@@ -98,16 +98,16 @@ def cut_words(text: bytes, words: list[bytes], gone: np.ndarray) -> bytes:
 
 
 def remove_shared_passages(docs: DataFrame, n_words: int = 13) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and the ``text`` left after removing shared passages.
+    """``doc_id``, ``n_words``, ``n_removed``, the ``text`` left after removing shared passages, and ``row`` with all other columns.
 
     A word goes if a window of ``n_words`` words that covers it also stands in a
     document with a smaller id; what is left is judged on the input. Repeats within
     one document stay. Null texts count as empty. Rows that share an id never
     remove each other's words; documents without an id count as the first. Every
-    row gives one row. Other columns are left out.
+    row gives one row.
     """
     spans = repeated_spans(docs, read_words, lambda s, r: find_windows(s, r, n_words), n_words, SHORT_WORDS, within=False)
-    return spans.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string")
+    return spans.mapInArrow(_cut, f"doc_id long, n_words long, n_removed long, text string, row {spans.schema['row'].dataType.simpleString()}")
 
 
 def passage_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, n_bytes: int = 100) -> DataFrame:
     are one document and get the same result. Other columns are left out.
     """
     spans = repeated_spans(docs, read_bytes, lambda s, r: find_repeats(s, r, n_bytes), n_bytes, SHORT_BYTES, within=True)
-    return spans.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return spans.drop("row").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
