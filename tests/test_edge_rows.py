@@ -308,4 +308,5 @@ def test_sized_conf_scales_and_caps():
 
     assert sized_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
     assert sized_conf(1024**4)["spark.sql.shuffle.partitions"] == "8192"
-    assert sized_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == "100000"
+    assert sized_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == "819200"
+    assert sized_conf(100 * 1024**4, most_partitions=100_000)["spark.sql.shuffle.partitions"] == "100000"

@@ -16,18 +16,19 @@ DAILY_FLAIRS = ("Daily Discussion", "Weekend Discussion")
 
 def slug_of(link: Column) -> Column:
     """The slug of a thread link: the second-to-last '/' segment (links end with '/')."""
-    return F.element_at(F.split(link, "/"), -2)
+    return F.try_element_at(F.split(link, "/"), F.lit(-2))
 
 
-def slug_date(link: Column) -> Column:
+def slug_date(link: Column | str) -> Column:
     """Date named by the last three '_' tokens of the slug, read as full month, day, year.
 
     NULL when the slug has fewer than four tokens, a short month name, a
-    two-digit year or an impossible date.
+    two-digit year, a day of three digits or an impossible date. A link without a
+    slug has none.
     """
     tokens = F.split(slug_of(link), "_")
     last3 = F.array_join(F.slice(tokens, -3, 3), "-")
-    return F.when(F.size(tokens) >= 4, F.try_to_date(last3, "MMMM-d-yyyy"))
+    return F.when((F.size(tokens) >= 4) & last3.rlike(r"^[^-]+-\d{1,2}-\d{4}$"), F.try_to_date(last3, "MMMM-d-yyyy"))
 
 
 def thread_id_of_link(link: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import utc_date_of_epoch
 from tickerlake.operators import activity, clean
 from tickerlake.plans import sqlparts
 from tickerlake.operators.dedup import dedup_comments, latest_submissions
@@ -87,7 +88,8 @@ def compare_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 7-row mean and deviation of daily submission counts."""
-    daily = activity.submission_status(_submissions(spark, folder).select("created_utc", "id")).select("date", "n_submissions")
+    keyed = _submissions(spark, folder).where(F.col("created_utc").isNotNull())
+    daily = keyed.groupBy(utc_date_of_epoch("created_utc").alias("date")).agg(F.count_distinct("id").alias("n_submissions"))
     return activity.rolling_stats(daily, "n_submissions", ROLLING_ROWS)
 
 

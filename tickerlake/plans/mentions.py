@@ -14,7 +14,7 @@ from tickerlake.operators.dedup import dedup_comments, first_per_key
 from tickerlake.operators.market import next_session_days
 from tickerlake.plans import market as market_jobs
 from tickerlake.session import new_work_dir
-from tickerlake.sources.store import VersionedTable, has_data, partitioned_writer, upsert
+from tickerlake.sources.store import VersionedTable, holds_files, partitioned_writer, upsert
 from tickerlake.tables import read_table
 
 COUNT_RANGE = ("2021-05-01", "2021-12-31")
@@ -129,7 +129,7 @@ def update_analytics_table(spark: SparkSession, raw_comments: DataFrame, symbols
     table as one full run.
     """
     comments = dedup_comments(raw_comments.where(F.col("created_utc").isNotNull()))
-    if has_data(spark, table):
+    if holds_files(spark, table):
         done = spark.read.parquet(table).select(F.col("comment_id").alias("id"))
         comments = comments.join(done, "id", "left_anti")
     found = mentions.tickers_per_comment(mentions.noun_gated_mentions(comments, symbols, tags))

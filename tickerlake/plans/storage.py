@@ -8,14 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import epoch_of_py_date, in_utc_days, utc_date_of_epoch
-from tickerlake.operators import activity, audit, clean
+from tickerlake.functions.columns import epoch_of_py_date, in_utc_days, thread_of, utc_date_of_epoch
+from tickerlake.operators import activity, clean
 from tickerlake.plans import sqlparts
 from tickerlake.operators.dedup import ascending, first_per_key, first_per_key_by_columns
 from tickerlake.schemas import (
     COMMENT_STORE_COLUMNS,
     COMPANY_EXPORT_SCHEMA,
     RAW_COMMENT_SCHEMA,
+    RAW_SUBMISSION_SCHEMA,
     SUBMISSION_STORE_COLUMNS,
     comment_page_schema,
 )
@@ -24,7 +25,7 @@ from tickerlake.sources import files
 from tickerlake.sources.store import (
     VersionedTable,
     append_new_keys,
-    has_data,
+    holds_files,
     insert_ignore,
     partitioned_writer,
     refresh_partitions,
@@ -148,13 +149,12 @@ def update_submissions_store(
     wins; stored keys are never replaced, so a second load appends nothing.
     The daily view is recomputed only for the days the batch touches.
     """
-    batch = raw.where(_in_range("created_utc", start, end) & F.col("id").isNotNull())
+    declared = raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SUBMISSION_SCHEMA.fields])
+    batch = declared.where(_in_range("created_utc", start, end) & F.col("id").isNotNull())
     ordered = batch.select(*SUBMISSION_STORE_COLUMNS, "retrieved_on")
     one_per_key = first_per_key_by_columns(ordered, list(COMMENT_KEYS), ["retrieved_on"]).drop("retrieved_on")
     dated = one_per_key.withColumn("date", utc_date_of_epoch("created_utc"))
-    append_new_keys(spark, store, dated, list(COMMENT_KEYS), partition_col="date")
-    stored = spark.read.parquet(store)
-    touched = stored.join(dated.select("date").distinct(), "date", "left_semi")
+    stored, touched = append_new_keys(spark, store, dated, list(COMMENT_KEYS), partition_col="date")
     refresh_partitions(activity.submission_status(touched), view, "date")
     return stored.select(*SUBMISSION_STORE_COLUMNS)
 
@@ -165,9 +165,11 @@ def update_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return update_submissions_store(spark, read_table(spark, folder, "raw_submissions"), f"{work}/submissions", f"{work}/submission_status")
 
 
-def refresh_comment_status(spark: SparkSession, comments: DataFrame, touched_dates: DataFrame, view: str) -> None:
-    """Recompute the per-day, per-thread comment view for ``touched_dates`` only."""
-    keyed = activity.keyed_comments(comments).join(touched_dates.select("date").distinct(), "date", "left_semi")
+def refresh_comment_status(spark: SparkSession, comments: DataFrame, touched_dates: DataFrame | None, view: str) -> None:
+    """Recompute the per-day, per-thread comment view for ``touched_dates`` only, or for all days of ``comments``."""
+    keyed = activity.keyed_comments(comments)
+    if touched_dates is not None:
+        keyed = keyed.join(touched_dates.select("date").distinct(), "date", "left_semi")
     status = (
         keyed.groupBy("date", "submission_id")
         .agg(F.array_sort(F.collect_set("id")).alias("comment_ids"))
@@ -192,9 +194,8 @@ def conformed_batch(raw: DataFrame) -> DataFrame:
 
 def insert_comments(spark: SparkSession, batch: DataFrame, store: str, view: str) -> DataFrame:
     """Append new comment keys to the day-partitioned store, then refresh the view for the touched days."""
-    append_new_keys(spark, store, batch, list(COMMENT_KEYS), partition_col="date")
-    stored = spark.read.parquet(store)
-    refresh_comment_status(spark, stored, batch.select("date"), view)
+    stored, touched = append_new_keys(spark, store, batch, list(COMMENT_KEYS), partition_col="date")
+    refresh_comment_status(spark, touched.drop("date"), None, view)
     return stored.select(*COMMENT_STORE_COLUMNS)
 
 
@@ -209,8 +210,9 @@ def update_comments_store(
 ) -> DataFrame:
     """Load landed comments of submissions created from ``start`` to ``end`` and refresh the comment view."""
     threads = raw_submissions.where(in_utc_days("created_utc", start, end)).select(F.col("id").alias("submission_id")).distinct()
-    batch = conformed_batch(raw_comments).join(threads, "submission_id", "left_semi")
-    return insert_comments(spark, batch, store, view)
+    # Copies of a key may name different threads: keep those of the range, then choose one.
+    in_range = raw_comments.withColumn("submission_id", thread_of()).join(threads, "submission_id", "left_semi").select(raw_comments.columns)
+    return insert_comments(spark, conformed_batch(in_range), store, view)
 
 
 def update_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,15 +231,13 @@ def update_comments(spark: SparkSession, folder: str) -> DataFrame:
 def reload_comment_dumps(spark: SparkSession, dump_paths: str | Sequence[str], store: str) -> tuple[DataFrame, DataFrame]:
     """Reload overlapping JSON-array dumps into a partly filled comment store.
 
-    Dumps are stacked on their shared columns and exact duplicates dropped;
-    rows are conformed, keyless rows rejected, and only new keys appended.
+    Dumps are stacked; rows are conformed, keyless rows rejected, repeats of a
+    key reduced to one row, and only new keys appended.
     Returns (store afterwards, a one-row report of rows before and after).
     """
     dumps = files.read_json_dumps(spark, dump_paths, RAW_COMMENT_SCHEMA)
-    merged = audit.merge_archives(dumps)
-    before = spark.read.parquet(store).count() if has_data(spark, store) else 0
-    append_new_keys(spark, store, conformed_batch(merged), list(COMMENT_KEYS), partition_col="date")
-    stored = spark.read.parquet(store)
+    before = spark.read.parquet(store).count() if holds_files(spark, store) else 0
+    stored, _ = append_new_keys(spark, store, conformed_batch(dumps), list(COMMENT_KEYS), partition_col="date")
     report = stored.agg(F.count("*").alias("rows_after")).select(F.lit(before).cast("bigint").alias("rows_before"), "rows_after")
     return stored.select(*COMMENT_STORE_COLUMNS), report
 

@@ -24,15 +24,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def sized_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+def sized_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024, most_partitions: int = 1_000_000) -> dict[str, str]:
     """Partition settings for a cluster run over ``input_bytes`` of input.
 
     Shuffles start with about one partition per ``partition_bytes`` of input
-    (100 TB would give some 800k; the cap is 100k). Adaptive execution then merges
+    (100 TB gives some 800k), and ``most_partitions`` at most, which bounds what the
+    driver keeps of each shuffle. Adaptive execution then merges
     them to the advisory size and splits skewed ones. Scan splits are twice
     that size, so each scan task reads a few row groups.
     """
-    partitions = min(100_000, max(200, input_bytes // partition_bytes))
+    partitions = min(most_partitions, max(200, input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

@@ -3,10 +3,10 @@
 Two layouts:
 
 * ``append_new_keys`` keeps a table partitioned by day and appends only rows
-  whose key is not stored yet.  Existing keys are looked up only in the days
-  the batch touches (dynamic partition pruning on a semi join), so the cost of
-  a load follows the batch, not the table.  A load is replay-safe: running the
-  same batch again finds every key and appends nothing.
+  whose key is not stored yet.  Existing keys are read only from the days the
+  batch touches (their list becomes a partition filter), so the cost of a load
+  follows the batch, not the table.  A load is replay-safe: running the same
+  batch again finds every key and appends nothing.
 * ``VersionedTable`` writes each new state as a complete version folder and
   switches readers to it once the write has committed (``_SUCCESS``).  It
   serves small tables and merges that must replace rows; Spark never
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.session import cut_lineage
+
 
 def partitioned_writer(df: DataFrame, *partition_cols: str):
     """A writer laid out by ``partition_cols``.
@@ -48,23 +50,10 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def existing_keys(spark: SparkSession, store_path: str, batch: DataFrame, keys: Sequence[str], partition_col: str | None) -> DataFrame | None:
-    """Stored keys, read only from the partitions the batch touches."""
-    if not has_data(spark, store_path):
-        return None
-    stored = spark.read.parquet(store_path)
-    if partition_col:
-        touched = batch.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
-    return stored.select(*keys)
-
-
-def new_rows(spark: SparkSession, store_path: str, batch: DataFrame, keys: Sequence[str], partition_col: str | None = None) -> DataFrame:
-    """Batch rows whose key is not stored (the stored row always wins)."""
-    stored = existing_keys(spark, store_path, batch, keys, partition_col)
-    if stored is None:
-        return batch
-    return batch.join(stored, list(keys), "left_anti")
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds data files or partitions, whether or not a success marker was written."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
 
 
 def append_new_keys(
@@ -73,15 +62,22 @@ def append_new_keys(
     batch: DataFrame,
     keys: Sequence[str],
     partition_col: str | None = None,
-) -> DataFrame:
-    """Append the batch rows whose key is not stored; returns the appended rows' plan.
+) -> tuple[DataFrame, DataFrame]:
+    """Append the batch rows whose key is not stored (the stored row always wins).
 
-    ``batch`` must already hold one row per key.
+    ``batch`` must already hold one row per key; it is computed once. Returns the
+    store as it is now, and its part in the partitions that the batch touches.
     """
-    fresh = new_rows(spark, store_path, batch, keys, partition_col)
+    batch = cut_lineage(batch, "batch")
+    touched = F.lit(True)
+    if partition_col:
+        touched = F.col(partition_col).isin([r[0] for r in batch.select(partition_col).distinct().collect()])  # days, a short list
+    stored = spark.read.schema(batch.schema).parquet(store_path) if holds_files(spark, store_path) else None
+    fresh = batch if stored is None else batch.join(stored.where(touched).select(*keys), list(keys), "left_anti")
     writer = partitioned_writer(fresh, partition_col) if partition_col else fresh.write
     writer.mode("append").parquet(store_path)
-    return fresh
+    stored = spark.read.schema(batch.schema).parquet(store_path)
+    return stored, stored.where(touched)
 
 
 class VersionedTable:
