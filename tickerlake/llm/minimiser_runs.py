@@ -22,15 +22,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Text that is packed at a time.
+#: Text that is packed at a time, and text that is hashed at a time.
 PORTION_BYTES = 4_000_000
+CHUNK_BYTES = 250_000
+#: Bytes of strings that are searched at a time, unless one minimiser has more.
+SEARCH_BYTES = 2_000_000
 
 RUN = np.dtype([("minimiser", "<u4"), ("size", "<u4"), ("first", "<i4"), ("units", "<i4"), ("key", "<i4"), ("at", "<i8"), ("again", "?")])
 SPANS_DDL = "at long, key int, first int, units int"
 
 #: Turns texts into packed bytes, starts and ends of their units there, hashes of the short runs, and the number of units of each text.
 Reader = Callable[[list[bytes]], tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-#: Gets strings with their rows of RUN, sorted by minimiser; gives row number, first unit within the string, and number of units of each repeat.
+#: Gets strings with their rows of RUN, sorted by minimiser; gives row number, first unit within the string, and number of units of each repeated stretch.
 Finder = Callable[[list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -84,22 +87,29 @@ def _repeats(strings: list[bytes], runs: np.ndarray, within: bool) -> np.ndarray
 def _pack(batches: Iterator[pa.RecordBatch], read: Reader, window: int, short: int, buckets: int, within: bool) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=3)
 
-    def portion(rows: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
-        rows.sort()
+    def chunk(rows: list[tuple[int, int, bytes]]) -> tuple[list[bytes], np.ndarray]:
         data, starts, ends, hashes, units = read([text for _, _, text in rows])
         first, last, minimisers, again = minimiser_runs(hashes, units, window, short)
-        if not len(first):
-            return
         offsets = np.cumsum(units) - units
         doc = np.searchsorted(offsets + units, first, side="right")
-        strings = [data[a:b] for a, b in zip(starts[first].tolist(), ends[last + window - 1].tolist())]
         runs = np.empty(len(first), RUN)
         runs["at"], runs["key"] = np.array([r[0] for r in rows], np.int64)[doc], np.array([r[1] for r in rows], np.int32)[doc]
         runs["first"], runs["units"] = first - offsets[doc], last - first + window
-        runs["minimiser"], runs["again"] = minimisers >> np.uint64(32), within & again
+        # The upper half orders runs within a bucket, the lower one chooses the bucket.
+        runs["minimiser"], runs["size"], runs["again"] = minimisers >> np.uint64(32), minimisers & np.uint64(0xFFFFFFFF), within & again
+        return [data[a:b] for a, b in zip(starts[first].tolist(), ends[last + window - 1].tolist())] if len(first) else [], runs
+
+    def portion(rows: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+        rows.sort()
+        sizes = np.cumsum([len(text) for _, _, text in rows]) // CHUNK_BYTES
+        cuts = np.flatnonzero(np.r_[True, sizes[1:] != sizes[:-1], True])
+        chunks = [chunk(rows[a:b]) for a, b in zip(cuts, cuts[1:])]
+        strings, runs = [s for some, _ in chunks for s in some], np.concatenate([r for _, r in chunks])
+        if not len(runs):
+            return
+        bucket = runs["size"] % np.uint32(buckets)
         repeat = _repeats(strings, runs, within)
         runs["size"] = np.where(repeat, 0, np.fromiter(map(len, strings), np.int64, len(strings)))
-        bucket = (minimisers * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order].astype(np.int64)) != 0, True])
         packed = []
@@ -144,6 +154,15 @@ def _shared(runs: np.ndarray) -> np.ndarray:
     return np.r_[same, False] | np.r_[False, same] | runs["again"] if len(runs) else np.empty(0, bool)
 
 
+def _portions(places: np.ndarray, runs: np.ndarray) -> Iterator[np.ndarray]:
+    """``places`` in portions of about SEARCH_BYTES, with all runs of a minimiser in one."""
+    if not len(places):
+        return
+    new = np.flatnonzero(np.r_[True, np.diff(runs["minimiser"][places].astype(np.int64)) != 0])
+    before = np.r_[0, np.cumsum(runs["size"][places], dtype=np.int64)][new] // SEARCH_BYTES
+    yield from np.split(places, new[1:][np.diff(before) > 0])
+
+
 def _find(batches: Iterator[pa.RecordBatch], find: Finder, within: bool) -> Iterator[pa.RecordBatch]:
     rows = ((bucket.as_py(), packed.as_py()) for batch in batches for bucket, packed in zip(batch.column(0), batch.column(1)))
     for _, group in groupby(rows, key=lambda r: r[0]):
@@ -159,9 +178,9 @@ def _find(batches: Iterator[pa.RecordBatch], find: Finder, within: bool) -> Iter
         found.append(runs[repeat])
         left = np.flatnonzero(~repeat)
         left = left[_shared(runs[left])]
-        if len(left):
-            row, first, units = find([strings[i] for i in left.tolist()], runs[left])
-            some = runs[left][row]
+        for mine in _portions(left, runs):
+            row, first, units = find([strings[i] for i in mine.tolist()], runs[mine])
+            some = runs[mine][row]
             some["first"] += first.astype(np.int32)
             some["units"] = units
             found.append(some)

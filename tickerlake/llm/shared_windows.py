@@ -50,7 +50,7 @@ def read_words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.nd
 
 def find_windows(strings: list[bytes], runs: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows that a document with a smaller id has too, by sorting the windows of each minimiser."""
-    rows, firsts = [], []
+    found = []
     cuts = np.flatnonzero(np.r_[True, runs["minimiser"][1:] != runs["minimiser"][:-1], True]).tolist()
     at = runs["at"].tolist()
     for a, b in zip(cuts, cuts[1:]):
@@ -66,9 +66,11 @@ def find_windows(strings: list[bytes], runs: np.ndarray, n_words: int) -> tuple[
             if words != window:
                 window, earliest = words, doc
             elif doc > earliest:
-                rows.append(i)
-                firsts.append(j)
-    return np.array(rows, np.int64), np.array(firsts, np.int64), np.full(len(rows), n_words, np.int32)
+                found.append((i, j))
+    row, first = np.array(sorted(found), np.int64).reshape(-1, 2).T
+    new = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(first) > n_words)][: len(row)])  # others continue the window before
+    last = np.r_[new[1:], len(row)][: len(new)] - 1
+    return row[new], first[new], (first[last] - first[new] + n_words).astype(np.int32)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,7 +79,7 @@ def _window_hashes(data: np.ndarray, n: int) -> np.ndarray:
 
 
 def find_repeats(strings: list[bytes], runs: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All occurrences but the earliest of every maximal repeat of at least ``n_bytes`` bytes."""
+    """What all occurrences but the earliest of every maximal repeat of at least ``n_bytes`` bytes cover."""
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
     width = int(sizes.max())
     # UTF-8 has no byte above 247, so 0 is free to end each string and sorts first.
@@ -107,7 +107,7 @@ def find_repeats(strings: list[bytes], runs: np.ndarray, n_bytes: int) -> tuple[
     when = np.empty(len(order), np.int64)
     when[rank] = np.cumsum(changed)  # copies of one row count as one place
 
-    found: list[tuple[np.ndarray, int]] = []
+    change = np.zeros(len(data), np.int32)  # by how much the number of repeats that cover a byte changes there
     ends, start = np.cumsum(counts), 0
     while start < len(order):
         end = int(ends[min(len(ends) - 1, np.searchsorted(ends, start + PORTION_SUFFIXES))])
@@ -119,13 +119,14 @@ def find_repeats(strings: list[bytes], runs: np.ndarray, n_bytes: int) -> tuple[
         common = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
         common = np.minimum(common, (sizes[row[mine]] - offset[mine])[1:])
         for a, b, length in repeat_groups([0, *common.tolist()], before[mine].tolist(), n_bytes):
-            later = at[a:b] > at[a:b].min()
-            found.append((mine[a:b][later], length))
+            later = place[mine[a:b][at[a:b] > at[a:b].min()]]
+            change[later] += 1
+            change[later + length] -= 1
         start = end
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
-    places = np.concatenate([f for f, _ in found])
-    return row[places], offset[places], np.repeat([n for _, n in found], [len(f) for f, _ in found]).astype(np.int32)
+    edges = np.flatnonzero(np.diff(np.r_[False, np.cumsum(change) > 0].astype(np.int8)))
+    first, end = edges[::2], edges[1::2]  # a string's last byte is followed by one that nothing covers
+    own = np.searchsorted(starts, first, side="right") - 1
+    return own, first - starts[own], (end - first).astype(np.int32)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
