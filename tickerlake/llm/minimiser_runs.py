@@ -174,6 +174,7 @@ def _find(batches: Iterator[pa.RecordBatch], find: Finder, within: bool) -> Iter
         order = order[_shared(runs[order])]
         runs, ends = runs[order], ends[order]
         strings = [text[a:b] for a, b in zip((ends - runs["size"]).tolist(), ends.tolist())]
+        del text, ends, order
         repeat = _repeats(strings, runs, within)
         found.append(runs[repeat])
         left = np.flatnonzero(~repeat)

@@ -33,7 +33,7 @@ class WordForms(dict):
     """For each word 32 bits of a hash of its letters, and 32 of its form; emptied when full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 150_000:
             self.clear()
         text = word.decode()
         form = LETTERS.sub("", text) + ("A" if len(text) > 3 and text.isupper() else "")

@@ -27,7 +27,7 @@ class WordHashes(dict):
     """64-bit hashes of words; emptied when full, which bounds its memory."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 150_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value

@@ -92,12 +92,12 @@ def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]
     plain = re.compile(rb"[!-&(-~]+").fullmatch  # visible ASCII without the apostrophe, which starts endings such as 's
     runs = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+").findall
     model = tokenizer.model
-    letters = Encoded(lambda run: array("I", [t.id for t in model.tokenize(run.decode())]).tobytes(), 1_000_000)
+    letters = Encoded(lambda run: array("I", [t.id for t in model.tokenize(run.decode())]).tobytes(), 400_000)
 
     def encode_word(word: bytes) -> bytes:
         return b"".join(map(letters.__getitem__, runs(word))) if plain(word) and word.islower() and b"<|" not in word else encode(word)
 
-    words = Encoded(encode_word, 300_000)
+    words = Encoded(encode_word, 150_000)
     # Special tokens are told apart by case, so texts that may hold one keep theirs.
     return lambda text: b"".join(map(words.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
