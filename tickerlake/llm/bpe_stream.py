@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.token_files import Encoded
+from tickerlake.llm.token_files import Encoded, byte_letters
 from tickerlake.tables import read_table
 
 #: How byte-level tokenizers cut text before merging: endings, words, numbers, signs, white space.
@@ -43,13 +43,6 @@ NO_MERGE = 1 << 62
 OUTPUT = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters by which byte-level vocabularies write bytes: visible ones stand for themselves, the others follow from 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class MergeTable:
     """Merges of a byte-level vocabulary, by token ids."""
 
@@ -149,7 +142,7 @@ def codec(tokenizer_json: str) -> tuple[Callable[[str], bytes], Callable[[], Tex
         data = piece.encode()
         return array("I", table.stream(data[i : i + READ_BYTES] for i in range(0, len(data), READ_BYTES))).tobytes()
 
-    pieces = Encoded(encode_piece, 600_000)
+    pieces = Encoded(encode_piece, 300_000)
     cut = regex.compile("|".join(f"({regex.escape(s)})" for s in sorted(special, key=len, reverse=True)) or r"(?!)")
 
     def encode(text: str) -> bytes:

@@ -20,13 +20,14 @@ chunk can be read alone.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,20 +56,32 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("place", p
 DOCUMENTS_DDL = "doc_id long, part int, place long, n_tokens long, ids binary"
 
 
+def byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write bytes: visible ones stand for themselves, the others follow from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(visible)]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class Encoded(dict):
     """Ids of strings as little-endian 32-bit integers; each is encoded when first met.
 
-    A full dictionary is emptied, which bounds its memory and changes no result.
+    When it is full, only the strings met since it was last full are kept at hand.
+    This bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[bytes], bytes], limit: int):
+    def __init__(self, encode: Callable[[Any], bytes], limit: int):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.before = encode, limit, {}
 
-    def __missing__(self, key: bytes) -> bytes:
+    def __missing__(self, key: Any) -> bytes:
         if len(self) >= self.limit:
+            self.before = dict(self)
             self.clear()
-        ids = self[key] = self.encode(key)
+        ids = self.before.get(key)
+        if ids is None:
+            ids = self.encode(key)
+        self[key] = ids
         return ids
 
 
@@ -89,15 +102,24 @@ def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]
 
     if not by_word:
         return encode
-    plain = re.compile(rb"[!-&(-~]+").fullmatch  # visible ASCII without the apostrophe, which starts endings such as 's
-    runs = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+").findall
-    model = tokenizer.model
-    letters = Encoded(lambda run: array("I", [t.id for t in model.tokenize(run.decode())]).tobytes(), 400_000)
+    # Visible Latin signs have one form only. An apostrophe starts endings such as 's, which the tokenizer parts itself.
+    plain = regex.compile(r"[!-&(-~\u00A1-\u024F]+").fullmatch
+    runs = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+").findall
+    model, signs_of = tokenizer.model, {byte: sign for sign, byte in byte_letters().items()}
+
+    def encode_run(run: str) -> bytes:
+        signs = run if run.isascii() else run.encode().decode("latin-1").translate(signs_of)
+        return array("I", [t.id for t in model.tokenize(signs)]).tobytes()
+
+    letters = Encoded(encode_run, 250_000)
 
     def encode_word(word: bytes) -> bytes:
-        return b"".join(map(letters.__getitem__, runs(word))) if plain(word) and word.islower() and b"<|" not in word else encode(word)
+        low = word.decode().lower()
+        if low.isascii() and low.isalpha():
+            return letters[low]
+        return b"".join(map(letters.__getitem__, runs(low))) if plain(low) and "<|" not in low else encode(word)
 
-    words = Encoded(encode_word, 150_000)
+    words = Encoded(encode_word, 250_000)
     # Special tokens are told apart by case, so texts that may hold one keep theirs.
     return lambda text: b"".join(map(words.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
