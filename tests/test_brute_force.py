@@ -1,7 +1,10 @@
 """Jobs without a reference statement, checked against plain-Python versions over whole tables."""
 
 import json
+import math
 import os
+import random
+import statistics
 import unicodedata
 from collections import Counter
 
@@ -9,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tickerlake.functions.text import STOP_WORDS
-from tickerlake.operators import mentions
+from tickerlake.operators import forecast, mentions
 from tickerlake.plans import forum as forum_jobs
 from tickerlake.plans import mentions as mention_jobs
 
@@ -75,3 +78,23 @@ def test_nested_fields_round_trip(spark, data_dir, scale):
         assert not isinstance(value, str), r.nested
         got[(r.source, r.id, r.created_utc, _canonical(value))] += 1
     assert got == expected
+
+
+def test_backtest_equals_forecasts_from_cut_series(spark):
+    past, pred, k = 3, 4, 2
+    rng = random.Random(5)
+    prices = {name: [round(rng.uniform(5, 15), 2) for _ in range(n)] for name, n in (("a", 31), ("b", 14), ("c", 13), ("d", 40))}
+    prices["d"][7] = 0.0  # leaves the series out
+    cut = [(f"{name} {n}", i, p) for name, ps in prices.items() for n in range(len(ps) - pred, 0, -pred) for i, p in enumerate(ps[:n])]
+    whole = [(name, i, p) for name, ps in prices.items() for i, p in enumerate(ps)]
+    errors = {}
+    for r in forecast.analogue_forecast(spark.createDataFrame(cut, "key string, i int, p double"), "key", "i", "p", past, pred, k).collect():
+        name, n = r.key.split()
+        if "d" != name:
+            errors.setdefault(name, []).append(r.forecast - prices[name][int(n) + r.h - 1])
+    got = {r.key: r for r in forecast.backtest(spark.createDataFrame(whole, "key string, i int, p double"), "key", "i", "p", past, pred, k).collect()}
+    assert set(got) == set(errors) == {"a", "b"}
+    for name, found in errors.items():
+        assert got[name].origins * pred == len(found)
+        assert got[name].rmse == pytest.approx(math.sqrt(sum(e * e for e in found) / len(found)))
+        assert got[name].median_abs == pytest.approx(statistics.median(map(abs, found)))

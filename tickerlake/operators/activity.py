@@ -31,6 +31,27 @@ def submission_status(submissions: DataFrame) -> DataFrame:
     )
 
 
+def daily_submission_report(submissions: DataFrame, named: DataFrame) -> DataFrame:
+    """Per UTC day of a submission's first row, how many there are and how many any row marks as each kind.
+
+    ``named`` holds the ids of submissions that name a stock, each once.
+    """
+    marks = {
+        "daily_threads": F.col("title").contains("Daily Discussion Thread"),
+        "author_deleted": F.col("author").isNull() | (F.col("author") == "[deleted]"),
+        "text_deleted": F.col("selftext") == "[deleted]",
+        "text_removed": F.col("selftext") == "[removed]",
+    }
+    per_id = (
+        submissions.where(F.col("id").isNotNull() & F.col("created_utc").isNotNull())
+        .groupBy("id")
+        .agg(F.min("created_utc").alias("first"), *[F.bool_or(mark).alias(name) for name, mark in marks.items()])
+        .join(named.select("id", F.lit(True).alias("with_ticker")), "id", "left")
+    )
+    counts = [F.count_if(F.coalesce(name, F.lit(False))).alias(name) for name in (*marks, "with_ticker")]
+    return per_id.groupBy(utc_date_of_epoch("first").alias("date")).agg(F.count("*").alias("submissions"), *counts)
+
+
 def submission_comments_status(comments: DataFrame) -> DataFrame:
     """Per (UTC day, thread): the ascending distinct comment ids and their count."""
     return (

@@ -23,6 +23,9 @@ from tickerlake.functions.text import UNICODE_SPACE_RUN, article_text, match_tex
 from tickerlake.operators.lookup import bounded_broadcast
 
 NOUN_TAGS = ("NOUN", "PROPN")
+# Words that count for and against a stock in a sentence.
+POSITIVE_WORDS = ("bullish", "buy", "gains", "green", "moon", "rocket", "strong", "up")
+NEGATIVE_WORDS = ("bearish", "down", "dump", "fud", "loss", "puts", "red", "sell")
 
 
 def noun_gated_mentions(comments: DataFrame, symbols: DataFrame, tags: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
@@ -65,11 +68,20 @@ def tickers_exact(comments: DataFrame, symbols: DataFrame) -> DataFrame:
     return comments.select(F.col("id").alias("comment_id")).join(found, "comment_id", "left")
 
 
+def _title_words(titles: DataFrame) -> DataFrame:
+    return titles.select("id", F.explode(F.array_distinct(F.split(F.upper("title"), UNICODE_SPACE_RUN))).alias("ticker"))
+
+
+def named_in_titles(titles: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Distinct ids of submissions with a symbol among the upper-cased words of any of their titles."""
+    return _title_words(titles).join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker").select("id").distinct()
+
+
 def tickers_in_titles(titles: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per submission, a presence map symbol -> 1 of symbols among the upper-cased title words; NULL when none."""
-    words = titles.select("id", F.explode(F.array_distinct(F.split(F.upper("title"), UNICODE_SPACE_RUN))).alias("ticker"))
     found = (
-        words.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker")
+        _title_words(titles)
+        .join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker")
         .groupBy("id")
         .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("ticker", F.lit(1).cast("bigint"))))).alias("tickers"))
     )
@@ -84,6 +96,45 @@ def found_in_tags(tags: DataFrame, symbols: DataFrame) -> DataFrame:
     return hits.groupBy("comment_id").agg(F.array_join(F.array_sort(F.collect_set("ticker")), ", ").alias("tickers"))
 
 
+def nouns_in_tags(tags: DataFrame, symbols: DataFrame) -> DataFrame:
+    """(comment_id, tickers text): tokens tagged as nouns that, upper-cased, are symbols."""
+    nouns = tags.where(F.col("pos").isin(*NOUN_TAGS)).select("comment_id", F.upper("token").alias("ticker"))
+    hits = nouns.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker")
+    return hits.groupBy("comment_id").agg(F.array_join(F.array_sort(F.collect_set("ticker")), ", ").alias("tickers"))
+
+
+def ticker_sentiment(comments: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per UTC day and symbol, the sentences that mention it and their mean sentiment from -1 to 1.
+
+    A sentence scores (positive - negative) / (positive + negative) of its words, or 0 without either.
+    """
+    sentences = comments.select(utc_date_of_epoch("created_utc").alias("date"), F.explode(F.split("body", r"[.!?\n]")).alias("sentence"))
+    worded = sentences.select("date", F.regexp_extract_all(F.lower("sentence"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)).alias("words"))
+    good = F.size(F.filter("words", lambda w: w.isin(*POSITIVE_WORDS)))
+    bad = F.size(F.filter("words", lambda w: w.isin(*NEGATIVE_WORDS)))
+    score = F.when(good + bad > 0, (good - bad) / (good + bad)).otherwise(0.0)
+    words = worded.select("date", score.alias("score"), F.explode(F.array_distinct("words")).alias("word"))
+    lookup = bounded_broadcast(symbols.select(F.lower("ticker").alias("word"), F.upper("ticker").alias("ticker")).distinct())
+    return words.join(lookup, "word").groupBy("date", "ticker").agg(F.count("*").alias("sentences"), F.avg("score").alias("sentiment"))
+
+
+def takeoff_lead_time(daily: DataFrame, returns: DataFrame, least: float = 0.10) -> DataFrame:
+    """Per mentioned symbol with returns, the days from its first mention to the next session with a return above ``least``.
+
+    ``daily`` has a row per day and ``ticker`` with a mention. Without such a session the last three columns are NULL.
+    """
+    first = daily.groupBy("ticker").agg(F.min("date").alias("first_mention"))
+    took_off = F.when((F.col("date") > F.col("first_mention")) & (F.col("ret") > least), F.struct("date", "ret"))
+    found = returns.join(first, "ticker").groupBy("ticker", "first_mention").agg(F.min(took_off).alias("takeoff"))
+    return found.select(
+        "ticker",
+        "first_mention",
+        F.col("takeoff.date").alias("takeoff"),
+        F.col("takeoff.ret").alias("takeoff_return"),
+        F.date_diff("takeoff.date", "first_mention").alias("lead_days"),
+    )
+
+
 def enrich_with_tickers(analytics: DataFrame, found: DataFrame) -> DataFrame:
     """Left-join ', '-joined symbol text onto analytics rows as arrays; no match stays NULL."""
     arrays = found.select("comment_id", F.split("tickers", ", ").alias("tickers"))

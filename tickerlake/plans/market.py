@@ -100,6 +100,11 @@ def analogue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.analogue_forecast(_closes(spark, folder), "ticker", "date", "close", **DAILY_WINDOWS)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the analogue forecast was from the closes that followed, replayed over each ticker's past."""
+    return forecast.backtest(_closes(spark, folder), "ticker", "date", "close", **DAILY_WINDOWS)
+
+
 def read_price_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed hourly quote-file rows."""
     parsed = parse_price_lines(read_table(spark, folder, "price_csv_lines"))

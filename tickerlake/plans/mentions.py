@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import in_utc_days, thread_of, utc_date_of_epoch
 from tickerlake.functions.text import STOP_WORDS
-from tickerlake.operators import mentions
+from tickerlake.operators import activity, mentions
 from tickerlake.plans import sqlparts
-from tickerlake.operators.clean import stock_symbols
+from tickerlake.operators.clean import stock_symbols, ticker_universe
 from tickerlake.operators.dedup import dedup_comments, first_per_key
 from tickerlake.operators.market import next_session_days
 from tickerlake.plans import market as market_jobs
-from tickerlake.session import new_work_dir
-from tickerlake.sources.store import VersionedTable, holds_files, partitioned_writer, upsert
+from tickerlake.session import cut_lineage, new_work_dir
+from tickerlake.sources.store import VersionedTable, holds_files, partitioned_writer, refresh_partitions, update_columns, upsert
 from tickerlake.tables import read_table
 
 COUNT_RANGE = ("2021-05-01", "2021-12-31")
 SERIES_TICKER = "QRKT"
 TEST_SHARE = 0.33
 SPLIT_SEED = 42
+ANALYTICS_COLUMNS = ("created_utc", "submission_id", "parent_id", "comment_id", "author", "body", "tickers")
 
 
 def _keyed_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +123,55 @@ def mention_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.mention_return_correlation(mention_return_lead(spark, folder))
 
 
+def takeoff_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long before a stock takes off the forum first mentions it."""
+    comments = _keyed_comments(spark, folder)
+    daily = _mention_pairs(spark, folder, comments, utc_date_of_epoch("created_utc").alias("date"))
+    return mentions.takeoff_lead_time(daily, market_jobs.stock_returns(spark, folder))
+
+
+def ticker_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and stock symbol, the mean sentiment of the comment sentences that mention it."""
+    matchable = ticker_universe(read_table(spark, folder, "ticker_listings")).where("matchable")
+    return mentions.ticker_sentiment(_keyed_comments(spark, folder), matchable)
+
+
+def daily_submission_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many submissions arrived, and how many are daily threads, lost their author or text, or name a stock."""
+    submissions = read_table(spark, folder, "raw_submissions")
+    return activity.daily_submission_report(submissions, mentions.named_in_titles(submissions, _symbols(spark, folder)))
+
+
+def analytics_rows(comments: DataFrame) -> DataFrame:
+    """Comments in the shape of the analytics table, without their symbols."""
+    return comments.select(
+        F.timestamp_seconds("created_utc").alias("created_utc"),
+        thread_of().alias("submission_id"),
+        "parent_id",
+        F.col("id").alias("comment_id"),
+        "author",
+        "body",
+        utc_date_of_epoch("created_utc").alias("date"),
+    )
+
+
+def set_comment_tickers(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
+    """Set the symbols of stored analytics rows from ``updates`` (``comment_id``, symbols joined by ', '); returns the table.
+
+    No rows are added. Only days on which a row changes are written again, so a
+    second run writes nothing. Their new rows are complete in the shared folder
+    before the old ones are replaced.
+    """
+    stored = spark.read.parquet(table)
+    new = updates.select("comment_id", F.split("tickers", ", ").alias("tickers"))
+    changed = stored.join(new.withColumnRenamed("tickers", "new"), "comment_id").where(~F.col("tickers").eqNullSafe(F.col("new")))
+    days = [r["date"] for r in changed.select("date").distinct().collect()]
+    if days:
+        updated = update_columns(stored.where(F.col("date").isin(days)), new, ["comment_id"], ["tickers"])
+        refresh_partitions(cut_lineage(updated, "comment-tickers"), table, "date")
+    return spark.read.parquet(table).select(*ANALYTICS_COLUMNS)
+
+
 def update_analytics_table(spark: SparkSession, raw_comments: DataFrame, symbols: DataFrame, tags: DataFrame, table: str) -> DataFrame:
     """Add comments not yet in the analytics table, with their symbols, laid out by day.
 
@@ -133,17 +183,9 @@ def update_analytics_table(spark: SparkSession, raw_comments: DataFrame, symbols
         done = spark.read.parquet(table).select(F.col("comment_id").alias("id"))
         comments = comments.join(done, "id", "left_anti")
     found = mentions.tickers_per_comment(mentions.noun_gated_mentions(comments, symbols, tags))
-    rows = comments.select(
-        F.timestamp_seconds("created_utc").alias("created_utc"),
-        thread_of().alias("submission_id"),
-        "parent_id",
-        F.col("id").alias("comment_id"),
-        "author",
-        "body",
-        utc_date_of_epoch("created_utc").alias("date"),
-    ).join(found, "comment_id", "left")
+    rows = analytics_rows(comments).join(found, "comment_id", "left")
     partitioned_writer(rows, "date").mode("append").parquet(table)
-    return spark.read.parquet(table).select("created_utc", "submission_id", "parent_id", "comment_id", "author", "body", "tickers")
+    return spark.read.parquet(table).select(*ANALYTICS_COLUMNS)
 
 
 def update_analytics(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,3 +305,41 @@ SELECT ticker, count(*) AS days,
             THEN corr(mentions::DOUBLE, next_return) END AS corr_next_return
 FROM ({MENTION_RETURN_LEAD_SQL}) GROUP BY 1
 """
+
+TAKEOFF_LEAD_TIME_SQL = f"""
+WITH c AS ({_KEYED}),
+     m AS ({sqlparts.noun_gated('SELECT * FROM c', STOP_WORDS)}),
+     f AS (SELECT m.ticker, min({sqlparts.utc_day('c.created_utc')}) AS first_mention FROM m JOIN c ON c.id = m.comment_id GROUP BY 1),
+     r AS ({market_jobs.SIMPLE_RETURNS_SQL}),
+     t AS (SELECT r.ticker, min(r.date) AS takeoff FROM r JOIN f ON f.ticker = r.ticker WHERE r.date > f.first_mention AND r.ret > 0.10 GROUP BY 1)
+SELECT f.ticker, f.first_mention, t.takeoff, r.ret AS takeoff_return, CAST(t.takeoff - f.first_mention AS INTEGER) AS lead_days
+FROM f LEFT JOIN t ON t.ticker = f.ticker LEFT JOIN r ON r.ticker = f.ticker AND r.date = t.takeoff
+WHERE f.ticker IN (SELECT ticker FROM r)
+"""
+
+TICKER_SENTIMENT_SQL = f"""
+WITH c AS (SELECT {sqlparts.utc_day('created_utc')} AS date, unnest(regexp_split_to_array(body, '[.!?\\n]')) AS sentence FROM ({_KEYED})),
+     w AS (SELECT date, regexp_extract_all(lower(sentence), '[\\p{{L}}\\p{{Nd}}]+') AS words FROM c),
+     n AS (SELECT date, list_distinct(words) AS words,
+                  len(list_filter(words, lambda x: x IN ({sqlparts.stop_list(mentions.POSITIVE_WORDS)}))) AS p,
+                  len(list_filter(words, lambda x: x IN ({sqlparts.stop_list(mentions.NEGATIVE_WORDS)}))) AS n FROM w),
+     s AS (SELECT date, CASE WHEN p + n > 0 THEN (p - n) / (p + n) ELSE 0.0 END AS score, unnest(words) AS word FROM n),
+     t AS (SELECT DISTINCT lower(ticker) AS word, upper(ticker) AS ticker FROM ticker_listings
+           WHERE market = 'stocks' AND NOT starts_with(ticker, 'X:') AND NOT starts_with(ticker, 'C:')
+             AND upper(ticker) NOT IN ({sqlparts.stop_list(STOP_WORDS)}))
+SELECT date, ticker, count(*) AS sentences, avg(score) AS sentiment FROM s JOIN t USING (word) GROUP BY 1, 2
+"""
+
+DAILY_SUBMISSION_REPORT_SQL = f"""
+WITH w AS (SELECT DISTINCT id, unnest(regexp_split_to_array(upper(title), '{sqlparts.WHITE_SPACE_RUN}')) AS word FROM raw_submissions),
+     n AS (SELECT DISTINCT id, true AS named FROM w
+           WHERE word IN (SELECT ticker FROM ({_STOCKS}) WHERE upper(ticker) NOT IN ({sqlparts.stop_list(STOP_WORDS)}))),
+     s AS (SELECT id, min(created_utc) AS first, bool_or(contains(title, 'Daily Discussion Thread')) AS daily,
+                  bool_or(author IS NULL OR author = '[deleted]') AS author, bool_or(selftext = '[deleted]') AS deleted,
+                  bool_or(selftext = '[removed]') AS removed
+           FROM raw_submissions WHERE id IS NOT NULL AND created_utc IS NOT NULL GROUP BY 1)
+SELECT {sqlparts.utc_day('first')} AS date, count(*) AS submissions, count(*) FILTER (WHERE daily) AS daily_threads,
+       count(*) FILTER (WHERE author) AS author_deleted, count(*) FILTER (WHERE deleted) AS text_deleted,
+       count(*) FILTER (WHERE removed) AS text_removed, count(*) FILTER (WHERE named) AS with_ticker
+FROM s LEFT JOIN n USING (id) GROUP BY 1
+"""

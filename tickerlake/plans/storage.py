@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import epoch_of_py_date, in_utc_days, thread_of, utc_date_of_epoch
@@ -228,6 +228,25 @@ def update_comments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_landing(spark: SparkSession, submissions: DataFrame, comments: DataFrame, stores: str) -> None:
+    """Load landed submissions and comments into the stores in folder ``stores`` and refresh both daily status views."""
+    update_submissions_store(spark, submissions, f"{stores}/submissions", f"{stores}/submission_status")
+    insert_comments(spark, conformed_batch(comments), f"{stores}/comments", f"{stores}/submission_comments_status")
+
+
+def stored_dashboard(spark: SparkSession, stores: str, rows: int = 30) -> DataFrame:
+    """Daily submissions and comments with trailing statistics over ``rows`` days, read from the stored status views."""
+    submissions = spark.read.parquet(f"{stores}/submission_status").select(
+        F.lit("submissions").alias("series"), F.col("date").cast("date").alias("date"), F.col("n_submissions").alias("n")
+    )
+    comments = read_comment_status(spark, f"{stores}/submission_comments_status").groupBy("date").agg(F.sum("n_comments").alias("n"))
+    trailing = Window.partitionBy("series").orderBy("date").rowsBetween(1 - rows, 0)
+    full = F.count("*").over(trailing) == rows
+    return submissions.unionByName(comments.withColumn("series", F.lit("comments"))).select(
+        "series", "date", "n", F.when(full, F.avg("n").over(trailing)).alias("n_mean"), F.when(full, F.stddev_samp("n").over(trailing)).alias("n_std")
+    )
+
+
 def reload_comment_dumps(spark: SparkSession, dump_paths: str | Sequence[str], store: str) -> tuple[DataFrame, DataFrame]:
     """Reload overlapping JSON-array dumps into a partly filled comment store.
 
