@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tickerlake.operators import activity, audit, clean, forecast, market, mentions
+from tickerlake.operators import activity, audit, clean, conversations, forecast, market, mentions
 from tickerlake.plans import storage
 from tickerlake.schemas import COMMENT_STORE_SCHEMA, RAW_COMMENT_SCHEMA
 from tickerlake.sources import files
@@ -310,3 +310,12 @@ def test_sized_conf_scales_and_caps():
     assert sized_conf(1024**4)["spark.sql.shuffle.partitions"] == "8192"
     assert sized_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == "819200"
     assert sized_conf(100 * 1024**4, most_partitions=100_000)["spark.sql.shuffle.partitions"] == "100000"
+
+
+def test_conversations_of_long_chains_and_circles(spark):
+    chain = [(f"n{i}", f"t1_n{i - 1}" if i else "t3_x", "t3_x", f"u{i % 3}") for i in range(21)]
+    # Two comments that answer each other, one below them, and one whose parent was never stored.
+    others = [("p", "t1_q", "t3_y", "u"), ("q", "t1_p", "t3_y", "u"), ("r", "t1_q", "t3_y", "u"), ("s", "t1_gone", "t3_z", None), ("s", "t1_gone", "t3_z", "[deleted]")]
+    df = spark.createDataFrame(chain + others, "id string, parent_id string, link_id string, author string")
+    assert sorted(map(tuple, conversations.conversation_trees(df).collect())) == [("n0", "x", 21, 21, 3), ("s", "z", 1, 1, 0)]
+    assert conversations.conversation_trees(df.limit(0)).count() == 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import utc_date_of_epoch
-from tickerlake.operators import activity, clean
+from tickerlake.operators import activity, clean, conversations
 from tickerlake.plans import sqlparts
 from tickerlake.operators.dedup import dedup_comments, latest_submissions
 from tickerlake.tables import read_table, table_path
@@ -98,6 +98,11 @@ def activity_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return activity.activity_dashboard(_submissions(spark, folder), _comments(spark, folder), DASHBOARD_ROWS)
 
 
+def conversation_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation with its comments, depth and authors, replies followed to any depth."""
+    return conversations.conversation_trees(_comments(spark, folder).select("id", "parent_id", "link_id", "author"))
+
+
 def threads_by_comment_count(spark: SparkSession, folder: str) -> DataFrame:
     """Threads of the last week with comments, busiest first."""
     return activity.threads_by_comment_count(latest_submissions(_submissions(spark, folder)), LOOKBACK_AS_OF, LOOKBACK_DAYS)
@@ -324,3 +329,14 @@ SELECT month, rank, author, comments FROM (
           GROUP BY 1, 2))
 WHERE rank <= {TOP_AUTHORS}
 """
+
+CONVERSATION_TREES_SQL = f"""
+WITH RECURSIVE o AS (SELECT id, CASE WHEN starts_with(min(parent_id), 't1_') THEN substr(min(parent_id), 4) END AS parent, min(link_id) AS link_id
+                     FROM raw_comments WHERE id IS NOT NULL GROUP BY 1),
+     t AS (SELECT o.id, o.id AS root_id, 1 AS level FROM o LEFT JOIN o p ON p.id = o.parent WHERE p.id IS NULL
+           UNION ALL SELECT o.id, t.root_id, t.level + 1 FROM o JOIN t ON o.parent = t.id),
+     a AS (SELECT t.root_id, count(DISTINCT c.author) AS authors FROM t JOIN raw_comments c ON c.id = t.id WHERE c.author <> '[deleted]' GROUP BY 1),
+     s AS (SELECT root_id, count(*) AS comments, max(level) AS depth FROM t GROUP BY 1)
+SELECT s.root_id, {sqlparts.after_underscore('o.link_id')} AS submission_id, s.comments, s.depth, coalesce(a.authors, 0) AS authors
+FROM s JOIN o ON o.id = s.root_id LEFT JOIN a ON a.root_id = s.root_id
+"""

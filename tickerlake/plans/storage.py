@@ -27,7 +27,6 @@ from tickerlake.sources.store import (
     append_new_keys,
     holds_files,
     insert_ignore,
-    partitioned_writer,
     refresh_partitions,
     upsert,
 )
@@ -77,10 +76,8 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Tag each comment record with the first rule it fails; rejected rows go to a quarantine folder."""
     tagged = clean.quarantine_reason(read_table(spark, folder, "raw_comments"))
     work = new_work_dir(spark, "quarantine_records")
-    partitioned_writer(tagged, "reason").parquet(f"{work}/checked")
-    checked = spark.read.parquet(f"{work}/checked")
-    checked.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{work}/good")
+    tagged.where(F.col("reason").isNotNull()).write.parquet(f"{work}/quarantine")
+    tagged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{work}/good")
     rejected = spark.read.parquet(f"{work}/quarantine").select("id", "created_utc", "retrieved_on", "reason")
     good = spark.read.parquet(f"{work}/good").select("id", "created_utc", "retrieved_on", F.lit(None).cast("string").alias("reason"))
     return good.unionByName(rejected)
