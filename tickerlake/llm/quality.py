@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.session import cut_lineage
 from tickerlake.tables import read_table
 
 N_FEATURES = 1 << 18
@@ -95,8 +94,8 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, ratios: np.ndarray, cost
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, N_FEATURES), np.int64)
     for batch in batches:
-        for good, has in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts[good, has.values.to_numpy()] += 1
+        for good, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            counts[good, features(text.as_py())] += 1
     some = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[1, some]), pa.array(counts[0, some])], names=["feature", "good", "bad"])
 
@@ -120,15 +119,19 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model
     score is on the side of the one kind, or 0.5.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg((F.max("quality") > 0).cast("int").alias("good"))
-    labelled = docs.select("doc_id", _text()).join(known, "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), "good", "text")
-    rows = cut_lineage(labelled.mapInArrow(_features, "doc_id long, good int, features array<int>"), "quality-features")
-    counted = rows.select("good", "features").mapInArrow(_count, "feature int, good long, bad long").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    # Labels grow with the texts, so they are never broadcast; a partition of them is far smaller than one of texts.
+    texts = docs.select("doc_id", _text()).join(known.hint("shuffle_hash"), "doc_id").select("good", "text")
+    counted = texts.mapInArrow(_count, "feature int, good long, bad long").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     counts = np.ones((2, N_FEATURES))
     found = counted.toArrow()  # at most N_FEATURES rows
     counts[:, found["feature"].to_numpy()] += found["good"].to_numpy(), found["bad"].to_numpy()
     ratios = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("good", "features").toArrow()
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text())
+    chosen = known.select(F.col("doc_id").cast("long").alias("doc_id"), "good").join(ids.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(fit_rows)
+    fitted = ids.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text").mapInArrow(_features, "doc_id long, good int, features array<int>")
+    sample = fitted.orderBy(*order, "features").limit(fit_rows).select("good", "features").toArrow()
     good = sample["good"].to_numpy().astype(bool)
     if good.all() or not good.any():
         return Model(np.zeros((2, N_FEATURES), np.float32), 0.0 if not len(good) else 1.0 if good.all() else -1.0)
