@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,14 @@ class WordForms(dict):
         if len(self) >= 150_000:
             self.clear()
         text = word.decode()
-        form = LETTERS.sub("", text) + ("A" if len(text) > 3 and text.isupper() else "")
-        letters = "".join(LETTERS.findall(text)).lower()
+        letters = text.strip(punctuation)
+        if letters.isalnum():
+            form = text.replace(letters, "", 1) if len(letters) < len(text) else ""
+        else:
+            letters, form = "".join(LETTERS.findall(text)), LETTERS.sub("", text)
+        if len(text) > 3 and text.isupper():
+            form += "A"
+        letters = letters.lower()
         value = self[word] = xxhash.xxh32_intdigest(letters) << 32 | xxhash.xxh32_intdigest(form)
         return value
 
@@ -52,7 +59,9 @@ def features(text: bytes) -> np.ndarray:
     forms[1:] += (letters[1:] == letters[:-1]).astype(np.uint64) * np.uint64(0x51ED27)
     streams = [s * np.uint64(2 * i + 3) for i, s in enumerate((letters, forms, letters[:-1] * np.uint64(31) + letters[1:], forms[:-1] * np.uint64(37) + forms[1:]))]
     mixed = np.concatenate(streams) * np.uint64(0x9E3779B97F4A7C15)
-    return np.unique(mixed >> np.uint64(64 - 18)).astype(np.int32)
+    numbers = (mixed >> np.uint64(64 - 18)).astype(np.int32)
+    numbers.sort()
+    return numbers[np.diff(numbers, prepend=-1) != 0]
 
 
 @dataclass(frozen=True)
