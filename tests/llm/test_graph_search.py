@@ -32,6 +32,21 @@ def test_recall_and_exact_scores(spark, data_dir):
     assert hits / wanted >= 0.9
 
 
+def test_recall_in_separate_groups(spark):
+    rng = np.random.default_rng(3)
+    n, groups = graph_search.SHARD_VECTORS, 400
+    vectors = rng.normal(size=(groups, 32))[np.arange(n) % groups] + 0.3 * rng.normal(size=(n, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got, hits = by_query(graph_search.nearest(table.where("vec_id % 20 = 0"), table, 20).collect()), 0
+    asked = range(0, n, 20)
+    for i in asked:
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & {j for j, _ in got[i]})
+    assert hits / (20 * len(asked)) >= 0.95, hits / (20 * len(asked))
+
+
 def test_odd_vectors_and_ties(spark):
     nan = float("nan")
     rows = [(i, [1.0, 0.0], 0) for i in range(40)] + [(50, None, 0), (51, [0.0, 0.0], 0), (52, [nan, 1.0], 0), (53, [None, 1.0], 0), (54, [0.5, 0.5], 0), (54, [0.5, 0.5], 0), (55, [1.0], 0), (None, [1.0, 1.0], 0)]

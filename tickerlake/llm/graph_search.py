@@ -5,7 +5,8 @@ vector starts with random neighbours. In every round Spark joins the neighbours
 of each vector with their own neighbours, and the best of all these stay: a
 neighbour of a neighbour is likely a neighbour. A query walks the graph of every
 shard from a few entry points, always on to the best vectors not yet visited, and
-the best of all shards are its result.
+the best of all shards are its result. Vectors in separate groups have no neighbours
+outside their group, so for the walk each also gets a few random links.
 
 Equal vectors are one node of the graph, with as many of their smallest ids as a
 result can hold, so large groups of copies cost nothing and lose nothing.
@@ -29,6 +30,8 @@ NEIGHBOURS = 16
 ROUNDS = 5
 #: Best vectors that a search keeps; it ends when the neighbours of all are known.
 BEAM = 160
+#: Random links from and to each vector, over which a search gets from one group to another.
+RANDOM_LINKS = 16
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -151,6 +154,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             around = np.repeat(np.arange(len(shard))[:, None], min(3 * NEIGHBOURS, max(1, *map(len, lists), 1)), axis=1)
             for i, x in enumerate(lists):
                 around[i, : len(x)] = x[: around.shape[1]]
+            rng = np.random.default_rng(0)
+            around = np.column_stack([around, *(rng.permutation(len(shard)) for _ in range(RANDOM_LINKS))])
             vectors, wanted, own = exact.astype(np.float32), _matrix(queries["vector"]), queries["vec_id"].to_numpy()
             if wanted.shape[1] != exact.shape[1]:
                 raise ValueError(f"queries have {wanted.shape[1]} components, vectors {exact.shape[1]}")
