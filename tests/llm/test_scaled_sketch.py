@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 
 from tickerlake.llm import scaled_sketch as ss
@@ -22,9 +23,25 @@ def test_estimates_follow_exact_shares(data_dir, spark):
         assert ss.containment(ss.sketch(a[:2000]), ss.sketch(a)) == 1
 
 
+def test_short_texts():
+    letters = np.random.default_rng(5).integers(97, 123, 4000, np.uint8).tobytes().decode()
+    for n in (1, 5, 12, 20, 40, 42, 100, 200, 400, 800):
+        for start in (0, 1000, 2000):
+            a, other = letters[start : start + n], letters[start + 900 :][:n]
+            edited = a[: n - n // 4] + other[: n // 4]
+            exact = len(shingles(a) & shingles(edited)) / len(shingles(a) | shingles(edited))
+            tolerance = 0.3 if n > 42 else 1e-9
+            assert ss.likeness(ss.sketch(a), ss.sketch(edited)) == pytest.approx(exact, abs=tolerance)
+            assert ss.containment(ss.sketch(a), ss.sketch(edited)) == pytest.approx(len(shingles(a) & shingles(edited)) / len(shingles(a)), abs=tolerance)
+            assert ss.likeness(ss.sketch(a), ss.sketch(other)) == (a == other)
+            if n >= 12:
+                parts = ss.merge(ss.sketch(a), ss.sketch(other), ss.sketch(a[-11:] + other[:11]))
+                assert (parts == ss.sketch(a + other)).all()
+
+
 def test_sketches_merge():
     a, b = "some text that is long enough " * 9 + "end", "another text of other words, also long " * 7
-    parts = ss.merge(ss.sketch(a, 2), ss.sketch(b, 2), ss.sketch(a[-11:] + b[:11], 2))
+    parts = ss.merge(ss.sketch(a, 2), ss.sketch(b, 2), ss.sketch(a[-11:] + b[:11], 2), scale=2)
     assert (parts == ss.sketch(a + b, 2)).all()
     assert (ss.from_fingerprint(ss.to_fingerprint(parts)) == parts).all()
     assert ss.likeness(ss.sketch(""), ss.sketch("")) == 1 and ss.containment(ss.sketch("x" * 5, 1), ss.sketch("")) == 0

@@ -5,6 +5,10 @@ fixed fraction of that range is kept. Whether a shingle is kept depends on the
 shingle alone, so sketches of parts merge into the sketch of the whole, and the
 share of one document found in another can be estimated however unequal their
 lengths are.
+
+A short text has few hashes or none below that fraction, so a sketch keeps its
+smallest hashes up to a least number in any case. Two sketches are compared over
+the range of hashes that both have in full.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from tickerlake.tables import read_table
 SHINGLE_CHARS = 12
 #: One hash in so many is kept.
 SCALE = 16
+#: So many of the smallest hashes are kept at least, if the text has them.
+LEAST_HASHES = 32
 
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, SHINGLE_CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,6 +49,11 @@ OUTPUT_DDL = (
 )
 
 
+def _always_kept(scale: int) -> int:
+    """The largest hash that every sketch keeps."""
+    return (1 << 32) // scale - 1
+
+
 def sketch(text: str, scale: int = SCALE) -> np.ndarray:
     """Kept shingle hashes of ``text``, ascending. A shorter text is one shingle; an empty one has none."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -57,8 +68,9 @@ def sketch(text: str, scale: int = SCALE) -> np.ndarray:
     mixed *= np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes = mixed >> np.uint64(32)
-    return np.unique(hashes[hashes < (1 << 32) // scale].astype(np.uint32))
+    hashes = (mixed >> np.uint64(32)).astype(np.uint32)
+    low = np.unique(hashes[hashes <= _always_kept(scale)])
+    return low if len(low) >= LEAST_HASHES else np.unique(hashes)[:LEAST_HASHES]
 
 
 def to_fingerprint(hashes: np.ndarray) -> str:
@@ -70,18 +82,32 @@ def from_fingerprint(fingerprint: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(fingerprint), ">u4").astype(np.uint32)
 
 
-def merge(*sketches: np.ndarray) -> np.ndarray:
-    """The sketch of texts taken together."""
-    return np.unique(np.concatenate(sketches))
+def merge(*sketches: np.ndarray, scale: int = SCALE) -> np.ndarray:
+    """The sketch of texts taken together, from sketches of the same ``scale``."""
+    hashes = np.unique(np.concatenate(sketches))
+    return hashes[: max(LEAST_HASHES, np.count_nonzero(hashes <= _always_kept(scale)))]
+
 
+def _comparable(a: np.ndarray, b: np.ndarray, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both sketches up to the largest hash below which neither leaves one out."""
+    last = min((max(_always_kept(scale), int(x[-1])) for x in (a, b) if len(x) >= LEAST_HASHES), default=(1 << 32) - 1)
+    return a[a <= last], b[b <= last]
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shingles of ``a`` that ``b`` has; for an empty sketch, whether both are empty."""
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else float(not len(b))
+
+def containment(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> float:
+    """Estimated share of the shingles of ``a`` that ``b`` has; for an empty sketch, whether both are empty.
+
+    A short text may have no hash in the range that the sketch of a much longer one covers; that gives 0.
+    """
+    if not len(a):
+        return float(not len(b))
+    a, b = _comparable(a, b, scale)
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 0.0
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: np.ndarray, b: np.ndarray, scale: int = SCALE) -> float:
     """Estimated share of all shingles of two texts that they have in common; 1 for two empty sketches."""
+    a, b = _comparable(a, b, scale)
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both / (len(a) + len(b) - both) if len(a) or len(b) else 1.0
 
