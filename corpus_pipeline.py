@@ -20,14 +20,16 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; exact repeats of its row go too.
+    """One document of each near-duplicate group: that with the smallest id, or any if none has an id.
 
-    Documents without an id can't be told apart by one and stay.
+    Ids may be missing or repeated, so rows are told apart by a number of their own,
+    written once so that it stays the same.
     """
-    groups = simhash_balls.near_duplicate_groups(docs, n_words=4, distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    rows = cut_lineage(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    groups = simhash_balls.near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "text"), n_words=4, distance=4)
+    members = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(rows.select("row_id", "doc_id"), "row_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first"))
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,6 +21,13 @@ def test_stages(spark, data_dir):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} <= {r["doc_id"] for r in single.collect()}
 
 
+def test_near_copies_without_id(spark):
+    texts = [(None, "one two three four five"), (4, "One two  three four five"), (3, "one two three four five"), (None, "six seven eight nine ten"), (None, "Six seven eight  nine ten"), (None, "red green blue white black"), (3, "north south east west centre")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"].lower().split()[0]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(3, "north"), (3, "one"), (None, "red"), (None, "six")]
+
+
 def test_rows_without_id_or_text(spark, data_dir):
     docs = spark.createDataFrame([(1, "one two three four five", "en", "a", 23), (1, "one two three four five", "en", "a", 23), (None, None, None, None, None)], "doc_id long, text string, lang string, source string, n_chars long")
     assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 2
