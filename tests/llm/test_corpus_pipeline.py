@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from tickerlake.session import new_work_dir
 from tickerlake.tables import read_table
 
 
@@ -33,3 +36,18 @@ def test_rows_without_id_or_text(spark, data_dir):
     assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 2
     assert corpus_pipeline.drop_shared_passages(spark, docs, "").count() == 3
     assert corpus_pipeline.drop_near_copies(spark, docs.limit(0), "").count() == 0
+
+
+def test_clashing_column_names_and_empty_tables(spark, data_dir):
+    names = ("row_id", "number", "row", "component_id", "n_words", "spans", "score", "at", "key")
+    docs = spark.createDataFrame([(1, "one two three four five"), (2, "one two three four five"), (3, "red green blue white black")], "doc_id long, text string")
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.drop_shared_passages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert all(r[name] == f"{name}{r['doc_id']}" for r in kept.collect() for name in names)
+    folder = new_work_dir(spark, "empty")
+    for table in ("documents", "labels"):
+        read_table(spark, os.path.join(data_dir, "sf0.001"), table).limit(0).write.parquet(f"{folder}/{table}.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0

@@ -21,7 +21,6 @@ import os
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.token_files import Encoded, byte_letters
+from tickerlake.llm.token_files import byte_letters
+from tickerlake.llm.worker_memory import Remembered, held
 from tickerlake.tables import read_table
 
 #: How byte-level tokenizers cut text before merging: endings, words, numbers, signs, white space.
@@ -130,8 +130,12 @@ def segments(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-@lru_cache(maxsize=2)
 def codec(tokenizer_json: str) -> tuple[Callable[[str], bytes], Callable[[], TextDecoder]]:
+    """``new_codec``, kept in the worker."""
+    return held(("codec", tokenizer_json), lambda: new_codec(tokenizer_json))
+
+
+def new_codec(tokenizer_json: str) -> tuple[Callable[[str], bytes], Callable[[], TextDecoder]]:
     """Encoder (text to little-endian 32-bit ids) and maker of decoders for a byte-level tokenizer file."""
     spec = json.loads(tokenizer_json)
     table = MergeTable(spec["model"]["vocab"], spec["model"]["merges"])
@@ -142,7 +146,7 @@ def codec(tokenizer_json: str) -> tuple[Callable[[str], bytes], Callable[[], Tex
         data = piece.encode()
         return array("I", table.stream(data[i : i + READ_BYTES] for i in range(0, len(data), READ_BYTES))).tobytes()
 
-    pieces = Encoded(encode_piece, 300_000)
+    pieces = Remembered(encode_piece, 300_000)
     cut = regex.compile("|".join(f"({regex.escape(s)})" for s in sorted(special, key=len, reverse=True)) or r"(?!)")
 
     def encode(text: str) -> bytes:

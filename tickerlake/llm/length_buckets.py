@@ -25,14 +25,14 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
     """The up to ``buckets`` lengths to pad to that cost the least padding; ``lengths`` ascend."""
     n = len(lengths)
     rows, tokens = np.r_[0, np.cumsum(counts)], np.r_[0, np.cumsum(counts * lengths)]
-    # padding[j, i]: of the lengths i to j, all padded to the last
-    padding = lengths[:, None] * (rows[1:, None] - rows[None, :-1]) - (tokens[1:, None] - tokens[None, :-1])
-    padding = np.where(np.tri(n, dtype=bool), padding, np.iinfo(np.int64).max // 4)
-    least, cuts = padding[:, 0], []  # least[j]: padding of the lengths up to j in the buckets so far
+    least, cuts = lengths * rows[1:] - tokens[1:], []  # least[j]: padding of the lengths up to j in the buckets so far
     for _ in range(min(buckets, n) - 1):
-        total = np.c_[padding[:, 0], padding[:, 1:] + least[:-1]]
-        cuts.append(total.argmin(axis=1))
-        least = total.min(axis=1)
+        before, cut = np.r_[0, least[:-1]], np.zeros(n, np.int64)
+        for j in range(n):  # the last bucket has the lengths i to j, all padded to the last
+            total = before[: j + 1] + lengths[j] * (rows[j + 1] - rows[: j + 1]) - (tokens[j + 1] - tokens[: j + 1])
+            cut[j] = total.argmin()
+            least[j] = total[cut[j]]
+        cuts.append(cut)
     ends, last = [], n - 1
     while last >= 0:
         ends.append(int(lengths[last]))

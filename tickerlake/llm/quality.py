@@ -21,40 +21,35 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.llm.worker_memory import Remembered, held
+from tickerlake.session import cut_lineage
 from tickerlake.tables import read_table
 
 N_FEATURES = 1 << 18
 #: Labelled texts that the linear model is fitted on, at most; feature counts use all of them.
 FIT_ROWS = 20_000
+#: The sample comes to the driver in so many parts.
+FIT_PARTS = 16
 LETTERS = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
-class WordForms(dict):
-    """For each word 32 bits of a hash of its letters, and 32 of its form; emptied when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 150_000:
-            self.clear()
-        text = word.decode()
-        letters = text.strip(punctuation)
-        if letters.isalnum():
-            form = text.replace(letters, "", 1) if len(letters) < len(text) else ""
-        else:
-            letters, form = "".join(LETTERS.findall(text)), LETTERS.sub("", text)
-        if len(text) > 3 and text.isupper():
-            form += "A"
-        letters = letters.lower()
-        value = self[word] = xxhash.xxh32_intdigest(letters) << 32 | xxhash.xxh32_intdigest(form)
-        return value
-
-
-FORMS = WordForms()
+def word_form(word: bytes) -> int:
+    """32 bits of a hash of a word's letters, and 32 of its form."""
+    text = word.decode()
+    letters = text.strip(punctuation)
+    if letters.isalnum():
+        form = text.replace(letters, "", 1) if len(letters) < len(text) else ""
+    else:
+        letters, form = "".join(LETTERS.findall(text)), LETTERS.sub("", text)
+    if len(text) > 3 and text.isupper():
+        form += "A"
+    return xxhash.xxh32_intdigest(letters.lower()) << 32 | xxhash.xxh32_intdigest(form)
 
 
 def features(text: bytes) -> np.ndarray:
     """Numbers of the features that a text has, ascending."""
-    words = text.split()
-    both = np.fromiter(map(FORMS.__getitem__, words), np.uint64, len(words))
+    words, forms_of = text.split(), held("word forms", lambda: Remembered(word_form, 100_000))
+    both = np.fromiter(map(forms_of.__getitem__, words), np.uint64, len(words))
     letters, forms = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     forms[1:] += (letters[1:] == letters[:-1]).astype(np.uint64) * np.uint64(0x51ED27)
     streams = [s * np.uint64(2 * i + 3) for i, s in enumerate((letters, forms, letters[:-1] * np.uint64(31) + letters[1:], forms[:-1] * np.uint64(37) + forms[1:]))]
@@ -86,15 +81,16 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, ratios: np.ndarray, cost
     """
     sign = np.where(good, 1.0, -1.0)
     limit = cost * np.where(good, 0.5 / max(1e-9, good.mean()), 0.5 / max(1e-9, 1 - good.mean()))
-    values = [ratios[r] / max(1e-9, np.linalg.norm(ratios[r])) for r in rows]
+    scale = [1 / max(1e-9, np.linalg.norm(ratios[r])) for r in rows]
     weights, constant, dual, rng = np.zeros(len(ratios)), 0.0, np.zeros(len(rows)), np.random.default_rng(0)
     for _ in range(rounds):
         for i in rng.permutation(len(rows)):
-            gradient = sign[i] * (weights[rows[i]] @ values[i] + constant) - 1
+            values = ratios[rows[i]] * scale[i]
+            gradient = sign[i] * (weights[rows[i]] @ values + constant) - 1
             new = min(max(dual[i] - gradient / 2, 0.0), limit[i])  # a row and its constant have length 2 together
             if new != dual[i]:
                 step = (new - dual[i]) * sign[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 constant += step
                 dual[i] = new
     return weights, constant
@@ -140,11 +136,13 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text())
     chosen = known.select(F.col("doc_id").cast("long").alias("doc_id"), "good").join(ids.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(fit_rows)
     fitted = ids.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text").mapInArrow(_features, "doc_id long, good int, features array<int>")
-    sample = fitted.orderBy(*order, "features").limit(fit_rows).select("good", "features").toArrow()
-    good = sample["good"].to_numpy().astype(bool)
+    part = F.pmod(F.hash("doc_id"), F.lit(FIT_PARTS))
+    sample = cut_lineage(fitted.select("doc_id", "good", "features", part.alias("part")), "sample")
+    parts = [sample.where(F.col("part") == i).orderBy("doc_id", "features").select("good", "features").toArrow() for i in range(FIT_PARTS)]
+    good = np.concatenate([p["good"].to_numpy() for p in parts]).astype(bool)
     if good.all() or not good.any():
         return Model(np.zeros((2, N_FEATURES), np.float32), 0.0 if not len(good) else 1.0 if good.all() else -1.0)
-    weights, constant = fit_hinge([f.values.to_numpy() for f in sample["features"]], good, ratios)
+    weights, constant = fit_hinge([f.values.to_numpy() for p in parts for f in p["features"]], good, ratios)
     return Model(np.stack([weights * ratios, ratios]).astype(np.float32), constant)
 
 

@@ -22,7 +22,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -34,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickerlake.llm.worker_memory import Remembered, held
 from tickerlake.session import new_work_dir
 from tickerlake.tables import read_table
 
@@ -63,30 +63,12 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Encoded(dict):
-    """Ids of strings as little-endian 32-bit integers; each is encoded when first met.
-
-    When it is full, only the strings met since it was last full are kept at hand.
-    This bounds its memory and changes no result.
-    """
-
-    def __init__(self, encode: Callable[[Any], bytes], limit: int):
-        super().__init__()
-        self.encode, self.limit, self.before = encode, limit, {}
-
-    def __missing__(self, key: Any) -> bytes:
-        if len(self) >= self.limit:
-            self.before = dict(self)
-            self.clear()
-        ids = self.before.get(key)
-        if ids is None:
-            ids = self.encode(key)
-        self[key] = ids
-        return ids
+def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]:
+    """``new_text_encoder``, kept in the worker."""
+    return held(("text encoder", tokenizer_json, by_word), lambda: new_text_encoder(tokenizer_json, by_word))
 
 
-@lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]:
+def new_text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to ids (little-endian, 32 bits each).
 
     ``by_word`` is for tokenizers that drop white space, ignore case and part
@@ -111,7 +93,7 @@ def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]
         signs = run if run.isascii() else run.encode().decode("latin-1").translate(signs_of)
         return array("I", [t.id for t in model.tokenize(signs)]).tobytes()
 
-    letters = Encoded(encode_run, 250_000)
+    letters = Remembered(encode_run, 250_000)
 
     def encode_word(word: bytes) -> bytes:
         low = word.decode().lower()
@@ -119,7 +101,7 @@ def text_encoder(tokenizer_json: str, by_word: bool) -> Callable[[bytes], bytes]
             return letters[low]
         return b"".join(map(letters.__getitem__, runs(low))) if plain(low) and "<|" not in low else encode(word)
 
-    words = Encoded(encode_word, 250_000)
+    words = Remembered(encode_word, 250_000)
     # Special tokens are told apart by case, so texts that may hold one keep theirs.
     return lambda text: b"".join(map(words.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
