@@ -25,11 +25,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Ids may be missing or repeated, so rows are told apart by a number of their own,
     written once so that it stays the same.
     """
-    rows = cut_lineage(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
-    groups = simhash_balls.near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "text"), n_words=4, distance=4)
-    members = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(rows.select("row_id", "doc_id"), "row_id")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first"))
-    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered")
+    groups = simhash_balls.near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), n_words=4, distance=4)
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
