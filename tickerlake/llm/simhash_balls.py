@@ -54,8 +54,9 @@ def simhash(text: bytes, n_words: int) -> int:
 
 def _fingerprint(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints = np.fromiter((simhash(t.as_py(), n_words) for t in batch.column(1)), np.uint64, batch.num_rows)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
+        prints = np.fromiter((simhash(t.as_py(), n_words) for t in batch.column("text")), np.uint64, batch.num_rows)
+        others = batch.select([n for n in batch.schema.names if n != "text"])
+        yield pa.RecordBatch.from_arrays([*others.columns, pa.array(prints.view(np.int64))], names=[*others.schema.names, "fingerprint"])
 
 
 def fingerprints(docs: DataFrame, n_words: int) -> DataFrame:
@@ -165,6 +166,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = small.select("a", F.col("least").alias("b")).union(small.where(b != F.col("least")).select(b, F.col("least")))
 
 
+def one_of_each_group(docs: DataFrame, n_words: int, distance: int) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: each group keeps that with the smallest doc_id, or any if none has an id.
+
+    Ids may be missing or repeated, so rows are told apart by id and text; of equal ones one
+    stays. Each fingerprint is reduced to its first document before groups are
+    joined, so no task gets a whole group.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    own = [F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.md5(text).alias("digest")]
+    prints = docs.select(*own, text.alias("text")).mapInArrow(lambda b: _fingerprint(b, n_words), "no_id boolean, id long, digest string, fingerprint long")
+    first = cut_lineage(prints.groupBy("fingerprint").agg(F.min(F.struct("no_id", "id", "digest")).alias("first")), "fingerprints")
+    roots = connected_components(close_fingerprints(first.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    grouped = first.join(roots, "fingerprint", "left").groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
+    rows, key = docs.select(*own, F.struct(*docs.columns).alias("row")), ["no_id", "id", "digest"]
+    return rows.join(grouped.select("first.*"), key, "left_semi").dropDuplicates(key).select("row.*")
+
+
 def near_duplicate_groups(docs: DataFrame, n_words: int, distance: int) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id``: the smallest doc_id reachable over fingerprints within ``distance`` bits.
 
