@@ -20,16 +20,8 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id, or any if none has an id.
-
-    Ids may be missing or repeated, so rows are told apart by a number of their own,
-    written once so that it stays the same.
-    """
-    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered")
-    groups = simhash_balls.near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), n_words=4, distance=4)
-    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first"))
-    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
+    """One document of each near-duplicate group: that with the smallest id, or any if none has an id."""
+    return simhash_balls.one_of_each_group(docs, n_words=4, distance=4)
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
