@@ -71,13 +71,19 @@ def coerce_wide_comments(raw: DataFrame) -> DataFrame:
     )
 
 
+def _json_values(text):
+    """The JSON values in comma-separated ``text``, strings decoded and all else as written; NULL if it isn't JSON."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+
+
 def encode_json_once(c):
-    """Re-encode JSON text once; a JSON string that itself holds an object or array is decoded first."""
-    v = F.try_parse_json(c)
-    inner = F.try_parse_json(F.try_variant_get(v, "$", "string"))
-    inner_kind = F.schema_of_variant(inner)
-    double_encoded = (F.schema_of_variant(v) == "STRING") & (inner_kind.startswith("OBJECT") | inner_kind.startswith("ARRAY"))
-    return F.to_json(F.when(double_encoded, inner).otherwise(v))
+    """JSON text encoded once; a JSON string that itself holds an object or array is decoded first.
+
+    The text is kept as written, so large numbers and repeated keys keep their value. What isn't JSON gives NULL.
+    """
+    inner = F.get(_json_values(c), F.lit(0))
+    double_encoded = F.ltrim(c).startswith('"') & F.ltrim(inner).rlike(r"^[\[{]") & (F.size(_json_values(inner)) == 1)
+    return F.when(double_encoded, inner).when(F.size(_json_values(c)) == 1, c)
 
 
 def serialize_nested(comments: DataFrame, submissions: DataFrame) -> DataFrame:

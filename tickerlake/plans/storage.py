@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import epoch_of_py_date, in_utc_days, thread_of, utc_date_of_epoch
-from tickerlake.operators import activity, clean
-from tickerlake.plans import sqlparts
+from tickerlake.operators import activity, audit, clean
 from tickerlake.operators.dedup import ascending, first_per_key, first_per_key_by_columns
+from tickerlake.operators.threads import author_name
+from tickerlake.plans import sqlparts
 from tickerlake.schemas import (
     COMMENT_STORE_COLUMNS,
     COMPANY_EXPORT_SCHEMA,
+    LISTING_SCHEMA,
+    LOAD_LOG_SCHEMA,
     RAW_COMMENT_SCHEMA,
     RAW_SUBMISSION_SCHEMA,
+    SUBMISSION_FEED_SCHEMA,
     SUBMISSION_STORE_COLUMNS,
     comment_page_schema,
 )
-from tickerlake.session import new_work_dir
+from tickerlake.session import cut_lineage, new_work_dir
 from tickerlake.sources import files
 from tickerlake.sources.store import (
     VersionedTable,
@@ -244,18 +248,76 @@ def stored_dashboard(spark: SparkSession, stores: str, rows: int = 30) -> DataFr
     )
 
 
-def reload_comment_dumps(spark: SparkSession, dump_paths: str | Sequence[str], store: str) -> tuple[DataFrame, DataFrame]:
-    """Reload overlapping JSON-array dumps into a partly filled comment store.
+def load_and_log(spark: SparkSession, rows: DataFrame, store: str, log: str, load: str) -> DataFrame:
+    """Append the new keys of landed comments to the store and one row about this load to the log; returns the store.
+
+    The landed rows are parsed once; they are counted in the copy that is then loaded.
+    """
+    landed = cut_lineage(clean.store_comments(rows), "landed")
+    keyless = F.col("created_utc").isNull() | F.col("id").isNull()
+    read, rejected = landed.agg(F.count("*"), F.count_if(keyless)).first()
+    before = spark.read.parquet(store).count() if holds_files(spark, store) else 0  # from the file footers
+    stored, _ = append_new_keys(spark, store, conformed_batch(landed), list(COMMENT_KEYS), partition_col="date")
+    entry = spark.createDataFrame([(load, read, rejected, before, stored.count())], LOAD_LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(log)
+    return stored.select(*COMMENT_STORE_COLUMNS)
+
+
+def read_load_log(spark: SparkSession, log: str) -> DataFrame:
+    """All loads with their ``growth``: rows added over the rows before, NULL for an empty store."""
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(log).withColumn("growth", F.try_divide(F.col("rows_after") - F.col("rows_before"), "rows_before"))
+
+
+def reload_comment_dumps(spark: SparkSession, dump_paths: str | Sequence[str], store: str, log: str) -> DataFrame:
+    """Reload overlapping JSON-array dumps into a partly filled comment store, and log the rows before and after.
 
     Dumps are stacked; rows are conformed, keyless rows rejected, repeats of a
-    key reduced to one row, and only new keys appended.
-    Returns (store afterwards, a one-row report of rows before and after).
+    key reduced to one row, and only new keys appended. Returns the store.
+    """
+    return load_and_log(spark, files.read_json_dumps(spark, dump_paths, RAW_COMMENT_SCHEMA), store, log, "reload")
+
+
+def log_store_growth(spark: SparkSession, dumps: dict[str, str], store: str, log: str) -> DataFrame:
+    """Load dumps (month to path) one after another, the oldest month first, and return how much each grew the store."""
+    for month, path in sorted(dumps.items()):
+        load_and_log(spark, files.read_json_dumps(spark, path, RAW_COMMENT_SCHEMA), store, log, month)
+    return read_load_log(spark, log).withColumn("month", F.col("load").cast("date")).select("month", "rows_read", "rejected", "rows_before", "rows_after", "growth")
+
+
+def load_submission_feeds(spark: SparkSession, feeds: str | Sequence[str], store: str, view: str) -> DataFrame:
+    """Load submissions of several feeds, whose authors are text or objects, into one store."""
+    landed = spark.read.schema(SUBMISSION_FEED_SCHEMA).json(feeds if isinstance(feeds, str) else list(feeds))
+    return update_submissions_store(spark, landed.withColumn("author", author_name("author")), store, view)
+
+
+def load_ticker_listings(spark: SparkSession, pages: str | Sequence[str], published: str) -> DataFrame:
+    """Stack the saved pages of all symbol listings, publish them as headed tab-separated text, and return the listing."""
+    listing = cut_lineage(files.read_result_pages(spark, pages, LISTING_SCHEMA), "listing")
+    files.write_delimited(listing, published, sep="\t")
+    return listing
+
+
+def missing_ids(manifest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Listed comments that aren't stored: one row for each ``submission_id`` and ``comment_id``."""
+    return audit.listed_ids(manifest).join(audit.stored_ids(stored), "comment_id", "left_anti").select("submission_id", "comment_id")
+
+
+def repair_comment_store(spark: SparkSession, manifest: DataFrame, archive: DataFrame, store: str, reports: str) -> DataFrame:
+    """Load the comments that the forum lists and the store lacks from ``archive``, audit again, and return the store.
+
+    Each run adds a version to two tables under ``reports``: ``still_missing`` has the listed comments
+    that the archive lacks too, and ``complete_threads`` the threads with all their listed
+    comments. A second run loads nothing.
     """
-    dumps = files.read_json_dumps(spark, dump_paths, RAW_COMMENT_SCHEMA)
-    before = spark.read.parquet(store).count() if holds_files(spark, store) else 0
-    stored, _ = append_new_keys(spark, store, conformed_batch(dumps), list(COMMENT_KEYS), partition_col="date")
-    report = stored.agg(F.count("*").alias("rows_after")).select(F.lit(before).cast("bigint").alias("rows_before"), "rows_after")
-    return stored.select(*COMMENT_STORE_COLUMNS), report
+    lacking = missing_ids(manifest, spark.read.parquet(store)).select(F.col("comment_id").alias("id")).distinct()
+    # The archive is filtered before its copies are compared: only few of its rows are wanted.
+    wanted = archive.join(lacking, "id", "left_semi").select(archive.columns)
+    stored, _ = append_new_keys(spark, store, conformed_batch(wanted), list(COMMENT_KEYS), partition_col="date")
+    left = cut_lineage(missing_ids(manifest, stored), "missing")
+    VersionedTable(spark, f"{reports}/still_missing").commit(left)
+    threads = audit.listed_ids(manifest).select("submission_id").distinct()
+    VersionedTable(spark, f"{reports}/complete_threads").commit(threads.join(left, "submission_id", "left_anti"))
+    return stored.select(*COMMENT_STORE_COLUMNS)
 
 
 def flatten_comment_pages(pages: DataFrame, depth: int) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
+    VariantType,
 )
 
 
@@ -86,6 +88,26 @@ API_PAGE_SCHEMA = _struct(
     ("data", ArrayType(_struct(*[(f.name, f.dataType) for f in COMMENT_STORE_SCHEMA.fields if f.name != "submission_id"]))),
 )
 
+# A landed submission whose author may be text or an object.
+SUBMISSION_FEED_SCHEMA = _struct(*[(f.name, VariantType() if f.name == "author" else f.dataType) for f in RAW_SUBMISSION_SCHEMA.fields])
+
+# A landed thread record: its comments list nests to any depth.
+THREAD_RECORD_SCHEMA = _struct(("submission_id", StringType()), ("comments", VariantType()))
+
+# A symbol as the market API lists it.
+LISTING_SCHEMA = _struct(
+    ("ticker", StringType()),
+    ("name", StringType()),
+    ("market", StringType()),
+    ("locale", StringType()),
+    ("type", StringType()),
+    ("active", BooleanType()),
+    ("last_updated_utc", TimestampType()),
+)
+
+# One row for each load into a store.
+LOAD_LOG_SCHEMA = "load string, rows_read bigint, rejected bigint, rows_before bigint, rows_after bigint"
+
 # One line of an hourly quote file, before the epoch column is dropped.
 PRICE_CSV_SCHEMA = _struct(
     ("unix_timestamp", LongType()),

@@ -10,25 +10,33 @@ restart neither loses nor doubles rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickerlake.functions.columns import utc_date_of_epoch
 from tickerlake.operators.clean import store_comments
 from tickerlake.operators.dedup import first_per_key_by_columns
-from tickerlake.schemas import RAW_COMMENT_SCHEMA
+from tickerlake.operators.threads import thread_comments
+from tickerlake.schemas import RAW_COMMENT_SCHEMA, THREAD_RECORD_SCHEMA
 from tickerlake.sources.store import append_new_keys
 
 COMMENT_KEYS = ("created_utc", "id")
 
 
-def conformed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed comment files as a stream of store rows with their UTC day."""
-    reader = spark.readStream.schema(RAW_COMMENT_SCHEMA)
+def _landed_json(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.json(landing)
+    return reader.json(landing)
+
+
+def conformed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed comment files as a stream of store rows with their UTC day."""
+    raw = _landed_json(spark, landing, RAW_COMMENT_SCHEMA, max_files_per_trigger)
     return store_comments(raw).withColumn("date", utc_date_of_epoch("created_utc"))
 
 
@@ -60,6 +68,28 @@ def start_live_ingest(
     def _each(batch: DataFrame, batch_id: int) -> None:
         store_batch(spark, batch, store_path, reject_path, batch_id)
 
-    writer = stream.writeStream.foreachBatch(_each).option("checkpointLocation", checkpoint)
+    return _start(stream, _each, checkpoint, available_now)
+
+
+def start_thread_ingest(
+    spark: SparkSession,
+    landing: str,
+    store_path: str,
+    checkpoint: str,
+    reject_path: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Like ``start_live_ingest``, for thread records whose comments are nested in containers."""
+
+    def _each(batch: DataFrame, batch_id: int) -> None:
+        comments = thread_comments(batch).withColumn("date", utc_date_of_epoch("created_utc"))
+        store_batch(spark, comments, store_path, reject_path, batch_id)
+
+    return _start(_landed_json(spark, landing, THREAD_RECORD_SCHEMA, max_files_per_trigger), _each, checkpoint, available_now)
+
+
+def _start(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
