@@ -10,7 +10,7 @@ from tickerlake.operators import activity, audit, clean, conversations, forecast
 from tickerlake.plans import storage
 from tickerlake.schemas import COMMENT_STORE_SCHEMA, RAW_COMMENT_SCHEMA
 from tickerlake.sources import files
-from tickerlake.sources.store import VersionedTable
+from tickerlake.sources.store import DayTable
 
 COMMENT_DDL = "created_utc bigint, retrieved_on bigint, id string, parent_id string, link_id string, author string, submission_id string, body string, subreddit string"
 
@@ -20,7 +20,7 @@ def comments(spark, rows):
 
 
 def test_insert_ignore_keeps_the_stored_row(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/store")
+    table = DayTable(spark, f"{scratch}/store")
     table.commit(comments(spark, [(100, 1, "a", "t3_x", "t3_x", "u", "x", "old", "s")]))
     batch = comments(spark, [(100, 2, "a", "t3_x", "t3_x", "u", "x", "new", "s"), (101, 3, "a", "t3_x", "t3_x", "u", "x", "x", "s"), (101, 3, "a", "t3_x", "t3_x", "u", "x", "x", "s")])
     storage.insert_comment_batch(table, batch)
@@ -32,7 +32,7 @@ def test_insert_ignore_keeps_the_stored_row(spark, scratch):
 
 
 def test_upsert_replaces_the_stored_row(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/store")
+    table = DayTable(spark, f"{scratch}/store")
     table.commit(comments(spark, [(100, 1, "a", None, "t3_x", "u", "x", "old", "s"), (102, 1, "b", None, "t3_x", "u", "x", "keep", "s")]))
     storage.merge_comment_batch(table, comments(spark, [(100, 5, "a", None, "t3_x", "u", "x", "new", "s"), (100, 4, "a", None, "t3_x", "u", "x", "older", "s")]))
     got = sorted((r.created_utc, r.id, r.body) for r in table.read().collect())

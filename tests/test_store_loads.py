@@ -5,12 +5,14 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerlake.operators.audit import slug_date
 from tickerlake.plans import storage
+from tickerlake.plans.mentions import stored_comment_ids, update_analytics_table
 from tickerlake.schemas import COMMENT_STORE_SCHEMA
 from tickerlake.sources.files import read_delimited
-from tickerlake.sources.store import append_new_keys
+from tickerlake.sources.store import DayTable, append_new_keys, insert_ignore, merge_days
 from tickerlake.tables import read_table
 
 
@@ -74,3 +76,55 @@ def test_columns_are_bound_by_name_in_each_file(spark, scratch):
 @pytest.mark.parametrize("link,day", [("a/x_june_02_2021/", dt.date(2021, 6, 2)), ("a/x_june_2_2021/", dt.date(2021, 6, 2)), ("a/x_june_002_2021/", None), ("nothing", None), (None, None)])
 def test_days_in_links(spark, link, day):
     assert spark.createDataFrame([(link,)], "link string").select(slug_date("link")).first()[0] == day
+
+
+def test_a_batch_of_one_day_writes_one_day(spark, scratch):
+    # Comments made up for this test.
+    table, day = DayTable(spark, f"{scratch}/store"), 86400
+    rows = lambda *given: spark.createDataFrame([(t, i, b) for t, i, b in given], "created_utc long, id string, body string")
+    table.commit(rows((0, "a", "old"), (day, "b", "old"), (2 * day, "c", "old")))
+    before = dict(table.folders())
+    merge_days(table, rows((day, "b", "new"), (day + 1, "d", "new")), ["created_utc", "id"])
+    after = dict(table.folders())
+    assert {d for d in after if after[d] != before[d]} == {"1970-01-02"}
+    earlier = spark.read.parquet(*before.values())
+    assert {r["body"] for r in earlier.collect()} == {"old"}  # readers of the version before are not disturbed
+    insert_ignore(table, rows((0, "a", "new"), (0, "e", "new")), ["created_utc", "id"])
+    assert sorted((r["id"], r["body"]) for r in table.read().collect()) == [("a", "old"), ("b", "new"), ("c", "old"), ("d", "new"), ("e", "new")]
+    assert [d for d, _ in table.folders()] == ["1970-01-01", "1970-01-01", "1970-01-02", "1970-01-03"]
+    version = table.current_version()
+    assert insert_ignore(table, rows((0, "a", "x")), ["created_utc", "id"]) == version == merge_days(table, rows().limit(0), ["created_utc", "id"])
+
+
+def test_a_failed_write_is_not_seen(spark, scratch):
+    table = DayTable(spark, f"{scratch}/store")
+    table.commit(spark.createDataFrame([(0, "a")], "created_utc long, id string"))
+    broken = spark.createDataFrame([(0, "b"), (86400, "c")], "created_utc long, id string").withColumn("id", F.when(F.col("id") == "c", F.raise_error(F.lit("lost"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="lost"):
+        table.commit(broken, replace=True)
+    assert [r["id"] for r in table.read().collect()] == ["a"]
+
+
+def analytics(spark, data_dir, table, raw):
+    symbols, tags = spark.createDataFrame([("GME",)], "ticker string"), read_table(spark, os.path.join(data_dir, "odd"), "token_tags")
+    return sorted(update_analytics_table(spark, raw, symbols, tags, table).collect(), key=str)
+
+
+def test_analytics_loaded_in_parts_equal_one_load(spark, data_dir, scratch):
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "raw_comments").where("id is not null")
+    early = raw.where(F.pmod(F.xxhash64("id"), F.lit(3)) == 0)
+    whole = analytics(spark, data_dir, f"{scratch}/whole", raw)
+    part = analytics(spark, data_dir, f"{scratch}/parts", early)
+    assert 0 < len(part) < len(whole) == len(analytics(spark, data_dir, f"{scratch}/whole", raw))
+    # The second load finds ids that the first one did not get to record.
+    os.rename(f"{scratch}/parts-ids", f"{scratch}/lost-ids")
+    assert analytics(spark, data_dir, f"{scratch}/parts", raw) == whole
+
+
+def test_stored_comment_ids_are_not_shuffled(spark, data_dir, scratch, capsys):
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "raw_comments")
+    analytics(spark, data_dir, f"{scratch}/t", raw)
+    ids = stored_comment_ids(spark, f"{scratch}/t").hint("merge")
+    raw.select(F.col("id").alias("comment_id")).join(ids, "comment_id", "left_anti").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan

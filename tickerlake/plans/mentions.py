@@ -14,7 +14,7 @@ from tickerlake.operators.dedup import dedup_comments, first_per_key
 from tickerlake.operators.market import next_session_days
 from tickerlake.plans import market as market_jobs
 from tickerlake.session import cut_lineage, new_work_dir
-from tickerlake.sources.store import VersionedTable, holds_files, partitioned_writer, refresh_partitions, update_columns, upsert
+from tickerlake.sources.store import VersionedTable, bucketed_ids, holds_files, partitioned_writer, refresh_partitions, update_columns, upsert
 from tickerlake.tables import read_table
 
 COUNT_RANGE = ("2021-05-01", "2021-12-31")
@@ -172,19 +172,33 @@ def set_comment_tickers(spark: SparkSession, updates: DataFrame, table: str) ->
     return spark.read.parquet(table).select(*ANALYTICS_COLUMNS)
 
 
+def stored_comment_ids(spark: SparkSession, table: str) -> DataFrame:
+    """``comment_id`` of all rows of an analytics table, from a narrow table beside it that joins need not shuffle."""
+    ids = bucketed_ids(spark, f"{table}-ids", "comment_id")
+    if holds_files(spark, table):
+        stored, known = spark.read.parquet(table), spark.table(ids)
+        if stored.count() != known.count():  # from the file footers; they differ if a load ended before its ids were added
+            add_comment_ids(stored.select("comment_id").join(known, "comment_id", "left_anti"), ids)
+    return spark.table(ids)
+
+
+def add_comment_ids(new: DataFrame, ids: str) -> None:
+    """Add ids, one file for each bucket."""
+    cut_lineage(new, "new-ids").repartition(int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")), "comment_id").write.insertInto(ids)
+
+
 def update_analytics_table(spark: SparkSession, raw_comments: DataFrame, symbols: DataFrame, tags: DataFrame, table: str) -> DataFrame:
     """Add comments not yet in the analytics table, with their symbols, laid out by day.
 
     Running it on part of the comments and then on all of them gives the same
     table as one full run.
     """
-    comments = dedup_comments(raw_comments.where(F.col("created_utc").isNotNull()))
-    if holds_files(spark, table):
-        done = spark.read.parquet(table).select(F.col("comment_id").alias("id"))
-        comments = comments.join(done, "id", "left_anti")
+    done = stored_comment_ids(spark, table).withColumnRenamed("comment_id", "id")
+    comments = cut_lineage(dedup_comments(raw_comments.where(F.col("created_utc").isNotNull())).join(done, "id", "left_anti"), "new-comments")
     found = mentions.tickers_per_comment(mentions.noun_gated_mentions(comments, symbols, tags))
     rows = analytics_rows(comments).join(found, "comment_id", "left")
     partitioned_writer(rows, "date").mode("append").parquet(table)
+    add_comment_ids(comments.select(F.col("id").alias("comment_id")), bucketed_ids(spark, f"{table}-ids", "comment_id"))
     return spark.read.parquet(table).select(*ANALYTICS_COLUMNS)
 
 

@@ -27,12 +27,13 @@ from tickerlake.schemas import (
 from tickerlake.session import cut_lineage, new_work_dir
 from tickerlake.sources import files
 from tickerlake.sources.store import (
+    DayTable,
     VersionedTable,
     append_new_keys,
     holds_files,
     insert_ignore,
+    merge_days,
     refresh_partitions,
-    upsert,
 )
 from tickerlake.tables import read_table
 
@@ -335,16 +336,16 @@ def read_comment_pages(spark: SparkSession, path: str, depth: int) -> DataFrame:
     return flatten_comment_pages(spark.read.schema(comment_page_schema(depth)).json(path), depth)
 
 
-def insert_comment_batch(table: VersionedTable, batch: DataFrame) -> int:
+def insert_comment_batch(table: DayTable, batch: DataFrame) -> int:
     """Insert store rows keyed by (created_utc, id); stored rows win, the batch's earliest retrieval per new key is added."""
     one_per_key = first_per_key_by_columns(batch, list(COMMENT_KEYS), ["retrieved_on"])
     return insert_ignore(table, one_per_key, list(COMMENT_KEYS))
 
 
-def merge_comment_batch(table: VersionedTable, batch: DataFrame) -> int:
+def merge_comment_batch(table: DayTable, batch: DataFrame) -> int:
     """Merge store rows keyed by (created_utc, id); the batch's latest retrieval per key replaces the stored row."""
     one_per_key = first_per_key_by_columns(batch, list(COMMENT_KEYS), ["retrieved_on"], largest=True)
-    return upsert(table, one_per_key, list(COMMENT_KEYS))
+    return merge_days(table, one_per_key, list(COMMENT_KEYS))
 
 
 # Reference statements (DuckDB) of what the jobs above return.

@@ -1,6 +1,6 @@
 """Idempotent stores on plain Parquet.
 
-Two layouts:
+Three layouts:
 
 * ``append_new_keys`` keeps a table partitioned by day and appends only rows
   whose key is not stored yet.  Existing keys are read only from the days the
@@ -9,18 +9,23 @@ Two layouts:
   batch again finds every key and appends nothing.
 * ``VersionedTable`` writes each new state as a complete version folder and
   switches readers to it once the write has committed (``_SUCCESS``).  It
-  serves small tables and merges that must replace rows; Spark never
-  overwrites a path it is reading.
+  serves small tables; Spark never overwrites a path it is reading.
+* ``DayTable`` is for large tables whose rows may be replaced. A version is a
+  short list of day folders; it carries over those of all untouched days, so a
+  batch of one day writes one day.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import utc_date_of_epoch
 from tickerlake.session import cut_lineage
 
 
@@ -122,15 +127,82 @@ class VersionedTable:
         return version
 
 
-def insert_ignore(table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> int:
-    """New version = stored rows + batch rows with new keys (``batch`` one row per key)."""
-    stored = table.read()
-    if stored is None:
-        return table.commit(batch)
-    fresh = batch.join(stored.select(*keys), list(keys), "left_anti")
-    if fresh.isEmpty():
-        return table.current_version()
-    return table.commit(stored.unionByName(fresh))
+def bucketed_ids(spark: SparkSession, path: str, column: str) -> str:
+    """Name of a table of one text ``column`` under ``path``, dealt to buckets by it, so that joins on it don't shuffle the table.
+
+    The number of buckets is that of shuffle partitions when the table is first made.
+    """
+    fs, p = _fs(spark, path)
+    made = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    folder = next((n for n in made if n.startswith("buckets-")), f"buckets-{spark.conf.get('spark.sql.shuffle.partitions')}")
+    name = f"ids_{hashlib.md5(path.encode()).hexdigest()}"
+    fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}"))
+    buckets = folder.removeprefix("buckets-")
+    at = f"{path}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({column} STRING) USING parquet CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS LOCATION '{at}'")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+class DayTable:
+    """A table by UTC day of ``epoch`` whose versions share the folders of untouched days.
+
+    ``<root>/days`` lists, for each version, the folders that make up each day. Readers
+    see a version once its list has committed, so never a part of one. A write that
+    failed leaves folders that no list names.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, epoch: str = "created_utc"):
+        self.spark, self.root, self.epoch = spark, root.rstrip("/"), epoch
+        self.lists = VersionedTable(spark, f"{self.root}/days")
+
+    def current_version(self) -> int | None:
+        return self.lists.current_version()
+
+    def folders(self) -> list[tuple[str, str]]:
+        """Day and folder of the current version; a few for each day."""
+        listed = self.lists.read()
+        return [] if listed is None else sorted(tuple(r) for r in listed.select("date", "folder").collect())
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        return [r[0] for r in rows.select(utc_date_of_epoch(self.epoch).cast("string")).distinct().collect()]
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame | None:
+        """All rows, or those of ``days``; None if there are none."""
+        paths = [folder for day, folder in self.folders() if days is None or day in days]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def commit(self, rows: DataFrame, replace: bool = False) -> int:
+        """Add ``rows`` to their days, or ``replace`` these days by them; returns the new version."""
+        path = f"{self.root}/data/{uuid.uuid4().hex[:12]}"
+        partitioned_writer(rows.withColumn("date", utc_date_of_epoch(self.epoch)), "date").parquet(path)
+        fs, p = _fs(self.spark, path)
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        written = {n.removeprefix("date="): f"{path}/{n}" for n in names if n.startswith("date=")}
+        kept = [(day, folder) for day, folder in self.folders() if not (replace and day in written)]
+        listed = self.spark.createDataFrame(kept + sorted(written.items()), "date string, folder string")
+        return self.lists.commit(listed.coalesce(1))
+
+
+def insert_ignore(table: DayTable, batch: DataFrame, keys: Sequence[str]) -> int | None:
+    """New version = stored rows + batch rows with new keys (``batch`` one row per key); only the new rows are written."""
+    batch = cut_lineage(batch, "batch")
+    stored = table.read(table.days_of(batch))
+    fresh = batch if stored is None else batch.join(stored.select(*keys), list(keys), "left_anti")
+    return table.current_version() if fresh.isEmpty() else table.commit(fresh)
+
+
+def merge_days(table: DayTable, batch: DataFrame, keys: Sequence[str]) -> int | None:
+    """New version = batch rows + stored rows whose key the batch lacks; only the days of the batch are written.
+
+    The day must follow from the key, so that a key stays on its day.
+    """
+    batch = cut_lineage(batch, "batch")
+    days = table.days_of(batch)
+    stored = table.read(days)
+    if stored is not None:
+        batch = batch.unionByName(stored.join(batch.select(*keys), list(keys), "left_anti"))
+    return table.commit(batch, replace=True) if days else table.current_version()
 
 
 def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> int:
