@@ -56,3 +56,24 @@ def test_odd_vectors_and_ties(spark):
     few = by_query(graph_search.nearest(vectors.where("vec_id = 1"), vectors.where("vec_id in (1, 54)"), 5).collect())
     assert few == {1: [(54, 0.5)]}
     assert graph_search.nearest(vectors.limit(0), vectors, 5).count() == 0 and graph_search.nearest(vectors, vectors.limit(0), 5).count() == 0
+
+
+def test_recall_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "SHARD_VECTORS", 400)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(4000, 24))
+    vectors[:40] *= 3  # near to all others, so their lists of neighbours are cut
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got, hits = by_query(graph_search.nearest(table.where("vec_id % 20 = 0"), table, 20).collect()), 0
+    for i in range(0, 4000, 20):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & {j for j, _ in got[i]})
+    assert hits / 4000 >= 0.9, hits / 4000
+
+
+def test_vectors_of_different_sizes(spark):
+    long, short = [(i, [1.0, float(i), 0.5]) for i in range(9)], [(i, [1.0, float(i)]) for i in range(20, 25)]
+    table = spark.createDataFrame(long + short, "vec_id long, embedding array<double>")
+    got = by_query(graph_search.nearest(table.where("vec_id in (1, 20, 21, 22, 23)"), table, 2).collect())
+    assert got == {1: [(8, 9.25), (7, 8.25)]}

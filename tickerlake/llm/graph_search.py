@@ -35,12 +35,16 @@ RANDOM_LINKS = 16
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of the rows that take part: no null, zero or non-finite vectors, and only the most frequent number of components."""
+    """``vec_id`` and ``vector`` (doubles) of the rows that can take part: no null, zero or non-finite vectors."""
     v = F.col("embedding").cast("array<double>")
     whole = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    good = vectors.where("vec_id is not null").where(F.coalesce(whole, F.lit(False))).select("vec_id", v.alias("vector"))
-    most = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return good.where(F.size("vector") == (most[0]["n"] if most else 0))
+    return vectors.where("vec_id is not null").where(F.coalesce(whole, F.lit(False))).select("vec_id", v.alias("vector"))
+
+
+def usual_size(vectors: DataFrame) -> int:
+    """The most frequent number of components, the smallest of these on ties; 0 without vectors."""
+    most = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return most["n"] if most else 0
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -127,10 +131,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both have ``vec_id`` and ``embedding``. A row with the query's own id is not its
     result. Ties go to the smaller id. Null, zero and non-finite vectors take no
-    part. Rows that repeat id and vector count once; an id with several vectors
+    part, nor do vectors and queries with another number of components than most of ``vectors``. Rows that repeat id and vector count once; an id with several vectors
     may stand in a result with each. The search is approximate; scores are exact.
     """
     good = usable(vectors).distinct()
+    size = usual_size(good)
+    good = good.where(F.size("vector") == size)
     smallest = Window.partitionBy("vector").orderBy("vec_id")
     few = good.withColumn("rank", F.row_number().over(smallest)).where(F.col("rank") <= k + 1)
     distinct = cut_lineage(few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
@@ -140,7 +146,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     nodes = cut_lineage(placed.withColumn("n", F.count("*").over(Window.partitionBy("shard"))), "nodes")
     graph = build_graph(nodes)
 
-    asked = cut_lineage(usable(queries).distinct(), "queries")
+    asked = cut_lineage(usable(queries).where(F.size("vector") == size).distinct(), "queries")
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     index = nodes.join(graph, ["shard", "place"], "left").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -153,12 +159,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             lists = [x if x is not None else [] for x in shard["around"]]
             around = np.repeat(np.arange(len(shard))[:, None], min(3 * NEIGHBOURS, max(1, *map(len, lists), 1)), axis=1)
             for i, x in enumerate(lists):
-                around[i, : len(x)] = x[: around.shape[1]]
+                if len(x) > around.shape[1]:  # a vector that is near many keeps the nearest
+                    x = x[np.argsort(-(exact[x] @ exact[i]), kind="stable")[: around.shape[1]]]
+                around[i, : len(x)] = x
             rng = np.random.default_rng(0)
             around = np.column_stack([around, *(rng.permutation(len(shard)) for _ in range(RANDOM_LINKS))])
             vectors, wanted, own = exact.astype(np.float32), _matrix(queries["vector"]), queries["vec_id"].to_numpy()
-            if wanted.shape[1] != exact.shape[1]:
-                raise ValueError(f"queries have {wanted.shape[1]} components, vectors {exact.shape[1]}")
             for i in range(0, len(wanted), 128):
                 best, _ = walk(wanted[i : i + 128].astype(np.float32), vectors, around, BEAM)
                 for query, q, places in zip(own[i : i + 128], wanted[i : i + 128], best):

@@ -13,6 +13,7 @@ minimisers, hence no bucket gets more than a small part of all rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
@@ -27,6 +28,8 @@ PORTION_BYTES = 4_000_000
 CHUNK_BYTES = 250_000
 #: Bytes of strings that are searched at a time, unless one minimiser has more.
 SEARCH_BYTES = 2_000_000
+#: Text for which there is a bucket at least; its strings take about twice as much memory.
+BUCKET_BYTES = 32_000_000
 
 RUN = np.dtype([("minimiser", "<u4"), ("size", "<u4"), ("first", "<i4"), ("units", "<i4"), ("key", "<i4"), ("at", "<i8"), ("again", "?")])
 SPANS_DDL = "at long, key int, first int, units int"
@@ -202,7 +205,8 @@ def repeated_spans(docs: DataFrame, read: Reader, find: Finder, window: int, sho
     at = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("given")]
     texts = docs.select(at.alias("at"), F.hash(text).alias("key"), text.cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.struct(*others).alias("row"))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET_BYTES))
     packed = texts.select("at", "key", "text").mapInArrow(lambda b: _pack(b, read, window, short, buckets, within), "bucket int, packed binary")
     spans = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(lambda b: _find(b, find, within), SPANS_DDL)
     by_doc = spans.groupBy("at", "key").agg(F.collect_list(F.struct("first", "units")).alias("spans"))
