@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.minimiser_runs import covered, repeated_spans
-from tickerlake.llm.worker_memory import Remembered, held
 from tickerlake.tables import read_table
 
 SHORT_WORDS = 3
@@ -30,8 +29,7 @@ def read_words(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.nd
     words = [w for ws in by_text for w in ws]
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.r_[0, ends[:-1] + 1][: len(words)]
-    hashes = held("word hashes", lambda: Remembered(xxhash.xxh64_intdigest, 100_000))
-    one = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    one = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     three = (one[:-2] * np.uint64(3) + one[1:-1]) * np.uint64(5) + one[2:] if len(one) > 2 else one[:0]
     three ^= three >> np.uint64(31)
     return b" ".join(words), starts, ends, three * np.uint64(0x9E3779B97F4A7C15), np.fromiter(map(len, by_text), np.int64, len(texts))
