@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import utc_date_of_epoch_millis
+
 # A day-pair table up to this many rows is broadcast: its size is fixed by the
 # requested date range, not by the data.
 MAX_BROADCAST_DAYS = 200_000
@@ -174,3 +176,40 @@ def next_session_days(sessions: DataFrame) -> DataFrame:
     prev = F.lag("date").over(Window.orderBy("date"))
     gaps = dates.select(prev.alias("prev"), F.col("date").alias("next_session")).where(F.col("prev").isNotNull())
     return gaps.select(F.explode(F.sequence("prev", F.date_sub("next_session", 1))).alias("day"), "next_session")
+
+
+def average_hit_outcomes(bars: DataFrame, period: int = 20, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
+    """What follows when a price hits its moving average, beside what usually follows.
+
+    ``bars`` has one row per (ticker, date) with high, low and close. A bar hits the average
+    of its last ``period`` closes when that lies between its low and high. A bar counts for a
+    horizon when it has an average and a return over that many bars, which needs
+    two positive closes. Rows are (ticker, horizon) pairs with at least one hit.
+    """
+    history = Window.partitionBy("ticker").orderBy("date")
+    last = history.rowsBetween(1 - period, 0)
+    average = F.when(F.count("close").over(last) == period, F.round(F.avg("close").over(last), 6))
+    outcomes = []
+    for n in horizons:
+        later = F.lead("close", n).over(history)
+        outcome = F.when((F.col("close") > 0) & (later > 0), (later - F.col("close")) / F.col("close"))
+        outcomes.append(F.struct(F.lit(n).alias("horizon"), outcome.alias("outcome")))
+    followed = bars.select("ticker", "low", "high", average.alias("average"), F.array(*outcomes).alias("outcomes")).where("average is not null")
+    counted = followed.select("ticker", F.col("average").between(F.col("low"), F.col("high")).alias("hit"), F.inline("outcomes")).where("outcome is not null")
+    hit = F.when(F.col("hit"), F.col("outcome"))
+    return (
+        counted.groupBy("ticker", "horizon")
+        .agg(F.count(hit).alias("hits"), F.count_if(hit > 0).alias("gained"), F.avg(hit).alias("mean_return"), F.avg("outcome").alias("usual_return"))
+        .where("hits > 0")
+    )
+
+
+def latest_load(pages: DataFrame) -> DataFrame:
+    """(ticker, date, close, insert_date): each bar as the latest load holds it, the greatest close if it is repeated there.
+
+    ``pages`` has one row per saved page: its load's ``insert_date``, a ``ticker`` and its bars as ``results``.
+    """
+    bars = pages.select("insert_date", "ticker", F.inline("results"))
+    newest = F.max(F.struct("insert_date", "c")).alias("newest")
+    per_day = bars.groupBy("ticker", utc_date_of_epoch_millis("t").alias("date")).agg(newest)
+    return per_day.select("ticker", "date", F.col("newest.c").alias("close"), F.col("newest.insert_date").alias("insert_date"))

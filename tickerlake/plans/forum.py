@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import utc_date_of_epoch
-from tickerlake.operators import activity, clean, conversations
+from tickerlake.operators import activity, clean, conversations, influence
 from tickerlake.plans import sqlparts
 from tickerlake.operators.dedup import dedup_comments, latest_submissions
 from tickerlake.tables import read_table, table_path
@@ -170,6 +170,13 @@ def top_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the most active commenters: who carries the conversation."""
     return activity.top_authors(_comments(spark, folder), TOP_AUTHORS)
 
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """The forum's authors by who replies to them, where replies from influential authors count for more."""
+    # Copies that differ in no other of these columns are alike here, so the texts needn't be compared.
+    columns = ("id", "retrieved_on", "created_utc", "parent_id", "link_id", "author")
+    return influence.author_influence(dedup_comments(read_table(spark, folder, "raw_comments").select(*columns)))
+
+
 # Reference statements (DuckDB) of what the jobs above return.
 _DAY = sqlparts.utc_day("created_utc")
 _KEYED = f"SELECT {_DAY} AS date, {sqlparts.THREAD} AS submission_id, id FROM raw_comments WHERE created_utc IS NOT NULL AND id IS NOT NULL"

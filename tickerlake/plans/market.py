@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import utc_date_of_epoch_millis
 from tickerlake.operators import forecast, market
 from tickerlake.plans import sqlparts
 from tickerlake.operators.clean import daily_closes, normalize_bars as normalize_bar_rows
 from tickerlake.operators.dedup import first_per_key
+from tickerlake.schemas import PRICE_PAGE_SCHEMA
 from tickerlake.session import new_work_dir
 from tickerlake.sources.files import parse_price_lines
 from tickerlake.sources.store import append_new_keys
@@ -124,6 +126,21 @@ def resolve_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return market.resolve_snapshots(read_table(spark, folder, "load_manifest"), tickers, **SNAPSHOT_QUERY)
 
 
+def average_hit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What happens after a price hits its 20-day moving average, beside the stock's usual course."""
+    bars = read_table(spark, folder, "daily_bars").select("ticker", utc_date_of_epoch_millis("t").alias("date"), "h", "l", "c", "vw", "n")
+    order = [F.col("c").desc(), F.col("vw").isNull(), F.col("n").isNull(), F.col("h").desc(), F.col("l")]
+    prices = first_per_key(bars, ["ticker", "date"], order)
+    return market.average_hit_outcomes(prices.select("ticker", "date", F.col("h").alias("high"), F.col("l").alias("low"), F.col("c").alias("close")))
+
+
+def merge_price_loads(spark: SparkSession, pages: str, prices: str) -> DataFrame:
+    """Merge the saved pages of overlapping loads, in folders by ``insert_date``, and write the price history to ``prices``."""
+    saved = spark.read.schema(PRICE_PAGE_SCHEMA).json(pages).where(F.col("results").isNotNull())
+    market.latest_load(saved).write.parquet(prices)
+    return spark.read.parquet(prices)
+
+
 # Reference statements (DuckDB) of what the jobs above return.
 _BARS = f"""
     SELECT * EXCLUDE (rn) FROM (
@@ -213,3 +230,15 @@ WITH snaps AS (SELECT insert_date, least(from_date, to_date) AS lo, greatest(fro
      tickers AS (SELECT DISTINCT ticker FROM ticker_listings WHERE market = 'stocks' AND active)
 SELECT insert_date, from_day, CAST(from_day + 1 AS DATE) AS to_day, ticker FROM pairs, tickers
 """
+
+AVERAGE_HIT_OUTCOMES_SQL = f"""
+WITH b AS (SELECT ticker, {sqlparts.utc_day_ms('t')} AS date, h, l, c,
+                  row_number() OVER (PARTITION BY ticker, {sqlparts.utc_day_ms('t')} ORDER BY c DESC, vw IS NULL, n IS NULL, h DESC, l) AS rn FROM daily_bars),
+     a AS (SELECT *, CASE WHEN count(*) OVER w = 20 THEN round(avg(c) OVER w, 6) END AS ma20, row_number() OVER (PARTITION BY ticker ORDER BY date) AS i
+           FROM b WHERE rn = 1 WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+     o AS (SELECT a.ticker, k.n AS horizon, a.ma20 BETWEEN a.l AND a.h AS hit, (f.c - a.c) / a.c AS outcome
+           FROM a, (VALUES (1), (5), (20)) k(n), a f WHERE f.ticker = a.ticker AND f.i = a.i + k.n AND a.ma20 IS NOT NULL AND a.c > 0 AND f.c > 0)
+SELECT ticker, horizon, count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE hit AND outcome > 0) AS gained,
+       avg(outcome) FILTER (WHERE hit) AS mean_return, avg(outcome) AS usual_return
+FROM o GROUP BY 1, 2 HAVING hits > 0
+"""

@@ -105,6 +105,11 @@ LISTING_SCHEMA = _struct(
     ("last_updated_utc", TimestampType()),
 )
 
+# A saved page of a price load, in a folder named for the day of the load; times are epoch milliseconds.
+PRICE_PAGE_SCHEMA = (
+    "ticker string, results array<struct<t: bigint, o: double, h: double, l: double, c: double, v: double, vw: double, n: bigint>>, insert_date date"
+)
+
 # One row for each load into a store.
 LOAD_LOG_SCHEMA = "load string, rows_read bigint, rejected bigint, rows_before bigint, rows_after bigint"
 

@@ -27,7 +27,7 @@ from tickerlake.sources.store import append_new_keys
 COMMENT_KEYS = ("created_utc", "id")
 
 
-def _landed_json(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+def landed_json(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -36,7 +36,7 @@ def _landed_json(spark: SparkSession, landing: str, schema: StructType, max_file
 
 def conformed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed comment files as a stream of store rows with their UTC day."""
-    raw = _landed_json(spark, landing, RAW_COMMENT_SCHEMA, max_files_per_trigger)
+    raw = landed_json(spark, landing, RAW_COMMENT_SCHEMA, max_files_per_trigger)
     return store_comments(raw).withColumn("date", utc_date_of_epoch("created_utc"))
 
 
@@ -68,7 +68,7 @@ def start_live_ingest(
     def _each(batch: DataFrame, batch_id: int) -> None:
         store_batch(spark, batch, store_path, reject_path, batch_id)
 
-    return _start(stream, _each, checkpoint, available_now)
+    return start_batches(stream, _each, checkpoint, available_now)
 
 
 def start_thread_ingest(
@@ -86,10 +86,10 @@ def start_thread_ingest(
         comments = thread_comments(batch).withColumn("date", utc_date_of_epoch("created_utc"))
         store_batch(spark, comments, store_path, reject_path, batch_id)
 
-    return _start(_landed_json(spark, landing, THREAD_RECORD_SCHEMA, max_files_per_trigger), _each, checkpoint, available_now)
+    return start_batches(landed_json(spark, landing, THREAD_RECORD_SCHEMA, max_files_per_trigger), _each, checkpoint, available_now)
 
 
-def _start(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
