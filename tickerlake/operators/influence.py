@@ -39,19 +39,20 @@ def author_influence(comments: DataFrame, tolerance: float = 0.001) -> DataFrame
     """
     links = cut_lineage(linked_replies(comments), "replies")
     given = links.groupBy("giver").agg(F.sum("n").alias("given"))
-    shares = cut_lineage(links.join(given, "giver").select("giver", "author", (DAMPING * F.col("n") / F.col("given")).alias("share")), "shares")
-    received = links.groupBy("author").agg(F.sum("n").alias("replies"), F.count("*").alias("repliers"))
-    authors = links.select(F.col("giver").alias("author")).distinct().join(received, "author", "full").na.fill(0)
-    scores = authors.select("author", "replies", "repliers", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"))
+    shares = links.join(given, "giver").select("giver", "author", (DAMPING * F.col("n") / F.col("given")).alias("share"))
+    authors = links.select(F.explode(F.array("giver", "author")).alias("author")).distinct()
+    # A link without a share from each author to themselves keeps those in who get no replies, and carries their last score.
+    shares = cut_lineage(shares.unionByName(authors.select(F.col("author").alias("giver"), "author", F.lit(0.0).alias("share"))), "shares")
+    scores = authors.select("author", F.lit(1.0).alias("score"))
     growth = 1.0
     while growth is not None and growth > tolerance:  # None: no authors at all
         for _ in range(STEPS_PER_WRITE):
             passed = shares.join(scores.select(F.col("author").alias("giver"), "score"), "giver")
-            gained = passed.groupBy("author").agg(F.sum(F.col("share") * F.col("score")).alias("gained"))
-            scores = scores.join(gained, "author", "left").select(
-                "author", "replies", "repliers", (1 + F.coalesce("gained", F.lit(0.0))).alias("score"), F.col("score").alias("before")
-            )
+            own = F.max(F.when(F.col("giver") == F.col("author"), F.col("score")))
+            scores = passed.groupBy("author").agg((1 + F.sum(F.col("share") * F.col("score"))).alias("score"), own.alias("before"))
         scores = cut_lineage(scores, "influence")
         growth = scores.agg(F.max(1 - F.col("before") / F.col("score"))).first()[0]
     total = scores.agg(F.sum("score").alias("total"))
-    return scores.join(F.broadcast(total)).select("author", "replies", "repliers", (F.col("score") / F.col("total")).alias("score"))
+    received = links.groupBy("author").agg(F.sum("n").alias("replies"), F.count("*").alias("repliers"))
+    scaled = scores.join(F.broadcast(total)).select("author", (F.col("score") / F.col("total")).alias("score"))
+    return scaled.join(received, "author", "left").na.fill(0, ["replies", "repliers"]).select("author", "replies", "repliers", "score")
