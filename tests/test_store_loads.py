@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of_spark
 from tickerlake.operators.audit import slug_date
-from tickerlake.plans import storage
+from tickerlake.plans import forum, storage
 from tickerlake.plans.mentions import stored_comment_ids, update_analytics_table
 from tickerlake.schemas import COMMENT_STORE_SCHEMA
 from tickerlake.sources.files import read_delimited
@@ -128,3 +129,14 @@ def test_stored_comment_ids_are_not_shuffled(spark, data_dir, scratch, capsys):
     raw.select(F.col("id").alias("comment_id")).join(ids, "comment_id", "left_anti").explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_merged_comment_view_equals_a_full_rebuild(spark, data_dir, scratch, batches):
+    folder = os.path.join(data_dir, "odd")
+    raw = read_table(spark, folder, "raw_comments")
+    for n in [*range(batches), 0]:  # the first batch comes again
+        storage.merge_comment_status(spark, raw.where(F.pmod(F.xxhash64("id", "retrieved_on"), F.lit(batches)) == n), f"{scratch}/view")
+    storage.merge_comment_status(spark, raw.limit(0), f"{scratch}/view")
+    merged, rebuilt = storage.read_comment_status(spark, f"{scratch}/view"), forum.submission_comments_status(spark, folder)
+    assert rows_of_spark(merged) == rows_of_spark(rebuilt.select(merged.columns))

@@ -167,17 +167,27 @@ def update_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return update_submissions_store(spark, read_table(spark, folder, "raw_submissions"), f"{work}/submissions", f"{work}/submission_status")
 
 
-def refresh_comment_status(spark: SparkSession, comments: DataFrame, touched_dates: DataFrame | None, view: str) -> None:
-    """Recompute the per-day, per-thread comment view for ``touched_dates`` only, or for all days of ``comments``."""
-    keyed = activity.keyed_comments(comments)
-    if touched_dates is not None:
-        keyed = keyed.join(touched_dates.select("date").distinct(), "date", "left_semi")
-    status = (
-        keyed.groupBy("date", "submission_id")
-        .agg(F.array_sort(F.collect_set("id")).alias("comment_ids"))
-        .select("submission_id", "comment_ids", F.size("comment_ids").cast("bigint").alias("n_comments"), "date")
-    )
-    refresh_partitions(status, view, "date")
+def refresh_comment_status(comments: DataFrame, view: str) -> None:
+    """Recompute the per-day, per-thread comment view for all days of ``comments``."""
+    refresh_partitions(activity.submission_comments_status(comments), view, "date")
+
+
+def merge_comment_status(spark: SparkSession, batch: DataFrame, view: str) -> None:
+    """Add the ids of newly landed comments to the per-day, per-thread comment view.
+
+    Only the batch and the view's rows of its days are read, not the comments behind
+    them. Ids are kept as sets, so repeated comments and batches change nothing.
+    """
+    added = cut_lineage(activity.submission_comments_status(batch), "added")
+    days = [r[0] for r in added.select("date").distinct().collect()]  # a short list
+    if not days:
+        return
+    if holds_files(spark, view):
+        added = added.unionByName(read_comment_status(spark, view).where(F.col("date").isin(days)))
+        ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("comment_ids")))).alias("comment_ids")  # two lists at most
+        merged = added.groupBy("date", "submission_id").agg(ids).withColumn("n_comments", F.size("comment_ids").cast("bigint"))
+        added = cut_lineage(merged, "merged")  # the view can't be read while it is replaced
+    refresh_partitions(added, view, "date")
 
 
 def read_comment_status(spark: SparkSession, view: str) -> DataFrame:
@@ -197,7 +207,7 @@ def conformed_batch(raw: DataFrame) -> DataFrame:
 def insert_comments(spark: SparkSession, batch: DataFrame, store: str, view: str) -> DataFrame:
     """Append new comment keys to the day-partitioned store, then refresh the view for the touched days."""
     stored, touched = append_new_keys(spark, store, batch, list(COMMENT_KEYS), partition_col="date")
-    refresh_comment_status(spark, touched.drop("date"), None, view)
+    refresh_comment_status(touched.drop("date"), view)
     return stored.select(*COMMENT_STORE_COLUMNS)
 
 
