@@ -1,10 +1,13 @@
 """Bucket boundaries against all choices, and batches against their budget."""
 
+import os
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from tickerlake.llm import length_buckets as lb
+from tickerlake.tables import read_table
 
 
 def test_boundaries_have_the_least_padding():
@@ -38,3 +41,13 @@ def test_batches_hold_every_token_once_within_the_budget(spark):
     full = sum(len(s) == 300 // p for (p, _), s in batches.items())
     assert full >= len(batches) - 4
     assert lb.pack(docs.limit(0)).count() == 0
+
+
+def test_lengths_are_those_of_the_tokenizer(spark, data_dir):
+    docs = read_table(spark, os.path.join(data_dir, "sf0.001"), "documents")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    expected = {r["doc_id"]: len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in docs.collect()}
+    assert {r["doc_id"]: r["n_tokens"] for r in lb.token_counts(docs, path, by_word=True).collect()} == expected

@@ -34,6 +34,20 @@ def test_dual_coordinate_descent_meets_the_optimum(spark):
         assert loss(weights + rng.normal(size=30) * 0.01, constant + rng.normal() * 0.01) >= best - 1e-6
 
 
+def test_log_ratios_equal_a_plain_count(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    marks = {r["doc_id"]: r["quality"] for r in labels.collect() if r["quality"] is not None}
+    counts = np.ones((2, quality.N_FEATURES))
+    for row in docs.collect():
+        if row["doc_id"] in marks:
+            for feature in set(quality.features((row["text"] or "").encode()).tolist()):
+                counts[marks[row["doc_id"]], feature] += 1
+    good, bad = counts[1] / counts[1].sum(), counts[0] / counts[0].sum()
+    assert counts.sum() > counts.size + 1000
+    np.testing.assert_allclose(np.abs(quality.train(docs, labels).weights[1]), np.abs(np.log(good / bad)), atol=1e-5)
+
+
 def test_odd_rows(spark):
     texts = [(1, "good words here", 9), (2, "bad!! bad!! bad!!", 9), (2, "bad!! bad!! bad!!", 9), (3, None, 9), (None, "", 9), (4, "long " * 30000, 9)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, score int")

@@ -67,6 +67,19 @@ def test_whole_tables(spark, data_dir, size):
     assert {r["doc_id"]: tuple(r[n] for n in names) for r in got} == plainly(rows)
 
 
+def test_likeness_to_edited_texts_follows_exact_shares(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    texts = sorted(((r["doc_id"], r["text"] or "") for r in read_table(spark, folder, "documents").collect()), reverse=True)
+    near = {r["doc_id"]: r["near_edited"] for r in ss.fingerprint_documents(spark, folder).collect()}
+    errors = []
+    for (doc_id, text), (_, following) in zip(texts, texts[1:] + texts[:1]):
+        half = len(text) // 2
+        before, after = shingles(text), shingles(text[: len(text) - half] + following[:half])
+        exact = len(before & after) / len(before | after) if before | after else 1.0
+        errors.append(abs(near[doc_id] - exact))
+    assert len(errors) == len(near) and np.mean(errors) < 0.06 and max(errors) < 0.35
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(5, "same \U0001f600 text", 1), (5, "same \U0001f600 text", 1), (None, "no id", 2), (7, None, 3), (1, "", 3)], "doc_id long, text string, part int")
     got = ss.compare_with_edits(docs).collect()
