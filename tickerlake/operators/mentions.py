@@ -164,7 +164,11 @@ def ticker_spans(comments: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     cleaned = comments.select(F.col("id").alias("comment_id"), article_text("body").alias("text"))
     words = cleaned.select("comment_id", "text", F.explode(F.array_distinct(F.transform(F.split("text", " "), F.upper))).alias("ticker"))
-    qualified = words.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker")
+    return word_spans(cleaned, words.join(bounded_broadcast(symbols.select("ticker").distinct()), "ticker"))
+
+
+def word_spans(cleaned: DataFrame, qualified: DataFrame) -> DataFrame:
+    """``cleaned`` (comment_id, text) with the ``spans`` of all whole-word occurrences of its ``qualified`` (comment_id, text, ticker) symbols."""
     starts = qualified.select("comment_id", "text", "ticker", F.explode(_occurrence_starts(F.col("text"), F.col("ticker"))).alias("start"))
     end = F.col("start") + F.char_length("ticker")
     before = F.when(F.col("start") == 0, F.lit("")).otherwise(F.substring("text", F.col("start"), F.lit(1)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import in_utc_days, thread_of, utc_date_of_epoch
 from tickerlake.functions.text import STOP_WORDS
-from tickerlake.operators import activity, mentions
+from tickerlake.operators import activity, mentions, recognizer
 from tickerlake.plans import sqlparts
 from tickerlake.operators.clean import stock_symbols, ticker_universe
 from tickerlake.operators.dedup import dedup_comments, first_per_key
@@ -237,6 +237,25 @@ def ticker_span_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.read()
 
 
+def train_symbol_recognizer(spark: SparkSession, labelled: DataFrame, store: str) -> DataFrame:
+    """Learn from the training comments of ``labelled`` (comment_id, text, spans) and mark the others.
+
+    Under ``store``, ``recognizer`` keeps what was learned, and ``accuracy`` how well it did on the held-out comments.
+    """
+    split = labelled.withColumn("split", mentions.split_label("comment_id", TEST_SHARE, SPLIT_SEED))
+    recognizer.learn(split.where("split = 'train'")).write.parquet(f"{store}/recognizer")
+    held_out = split.where("split = 'test'")
+    marked = cut_lineage(recognizer.recognize(held_out.select("comment_id", "text"), spark.read.parquet(f"{store}/recognizer")), "marked")
+    recognizer.span_accuracy(marked, held_out).write.parquet(f"{store}/accuracy")
+    return marked.select("comment_id", "spans")
+
+
+def symbol_recognizer(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock symbols in the held-out comments, as a recognizer trained on the other comments finds them."""
+    labelled = cut_lineage(mentions.ticker_spans(_span_comments(spark, folder), _symbols(spark, folder)), "labelled")
+    return train_symbol_recognizer(spark, labelled, new_work_dir(spark, "symbol_recognizer"))
+
+
 # Reference statements (DuckDB) of what the jobs above return.
 _KEYED = f"SELECT * FROM ({sqlparts.DEDUP_COMMENTS.replace('WHERE id IS NOT NULL', 'WHERE id IS NOT NULL AND created_utc IS NOT NULL')})"
 _IN_RANGE = f"{sqlparts.utc_day('created_utc')} BETWEEN DATE '{COUNT_RANGE[0]}' AND DATE '{COUNT_RANGE[1]}'"
