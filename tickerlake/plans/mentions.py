@@ -18,15 +18,21 @@ from tickerlake.sources.store import VersionedTable, bucketed_ids, holds_files,
 from tickerlake.tables import read_table
 
 COUNT_RANGE = ("2021-05-01", "2021-12-31")
+TEXT_COLUMNS = ("created_utc", "retrieved_on", "id", "parent_id", "link_id", "author", "submission_id", "body")
 SERIES_TICKER = "QRKT"
 TEST_SHARE = 0.33
 SPLIT_SEED = 42
 ANALYTICS_COLUMNS = ("created_utc", "submission_id", "parent_id", "comment_id", "author", "body", "tickers")
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments with the columns up to their body. Copies that agree in these are alike to all matchers, so the rest needn't be compared."""
+    return read_table(spark, folder, "raw_comments").select(*TEXT_COLUMNS)
+
+
 def _keyed_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Comments with an id and a creation time, one per id."""
-    return dedup_comments(read_table(spark, folder, "raw_comments").where(F.col("created_utc").isNotNull()))
+    return dedup_comments(_texts(spark, folder).where(F.col("created_utc").isNotNull()))
 
 
 def _symbols(spark: SparkSession, folder: str, stop_words: bool = True) -> DataFrame:
@@ -36,7 +42,7 @@ def _symbols(spark: SparkSession, folder: str, stop_words: bool = True) -> DataF
 
 def tickers_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Case-sensitive symbol words in comment bodies."""
-    comments = dedup_comments(read_table(spark, folder, "raw_comments"))
+    comments = dedup_comments(_texts(spark, folder))
     return mentions.tickers_exact(comments, _symbols(spark, folder, stop_words=False))
 
 
@@ -50,7 +56,7 @@ def tickers_in_titles(spark: SparkSession, folder: str) -> DataFrame:
 def tickers_noun_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols in processed comments that the tagger marked as nouns."""
     tags = read_table(spark, folder, "token_tags")
-    raw = read_table(spark, folder, "raw_comments")
+    raw = _texts(spark, folder)
     processed = raw.join(tags.select(F.col("comment_id").alias("id")).distinct(), "id", "left_semi")
     found = mentions.noun_gated_mentions(dedup_comments(processed), _symbols(spark, folder), tags)
     return mentions.tickers_per_comment(found)
@@ -59,7 +65,7 @@ def tickers_noun_gated(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_with_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Analytics rows with the symbol lists found from tagged proper nouns."""
     found = mentions.found_in_tags(read_table(spark, folder, "token_tags"), _symbols(spark, folder, stop_words=False))
-    analytics = dedup_comments(read_table(spark, folder, "raw_comments")).select(F.col("id").alias("comment_id"), "created_utc")
+    analytics = dedup_comments(_texts(spark, folder)).select(F.col("id").alias("comment_id"), "created_utc")
     return mentions.enrich_with_tickers(analytics, found)
 
 
@@ -211,7 +217,7 @@ def update_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _span_comments(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_table(spark, folder, "raw_comments").where(F.col("body").isNotNull())
+    raw = _texts(spark, folder).where(F.col("body").isNotNull())
     return dedup_comments(raw)
 
 
