@@ -319,3 +319,15 @@ def test_conversations_of_long_chains_and_circles(spark):
     df = spark.createDataFrame(chain + others, "id string, parent_id string, link_id string, author string")
     assert sorted(map(tuple, conversations.conversation_trees(df).collect())) == [("n0", "x", 21, 21, 3), ("s", "z", 1, 1, 0)]
     assert conversations.conversation_trees(df.limit(0)).count() == 0
+
+
+def test_sentences_are_scored_once_and_not_for_each_word(spark, capsys):
+    # A comment made up for this test: one long sentence of many different words.
+    body = "gme up up down " + " ".join(f"w{n}" for n in range(500))
+    rows = comments(spark, [(0, 1, "a", "t3_x", "t3_x", "u", "x", body, "s")])
+    got = mentions.ticker_sentiment(rows, spark.createDataFrame([("GME",), ("W7",)], "ticker string"))
+    assert sorted((r.ticker, r.sentences, round(r.sentiment, 6)) for r in got.collect()) == [("GME", 1, 0.333333), ("W7", 1, 0.333333)]
+    capsys.readouterr()
+    got.explain()
+    after_explode, _, before = capsys.readouterr().out.partition("Generate explode(words")
+    assert "bullish" in before and "bullish" not in after_explode

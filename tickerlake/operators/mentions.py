@@ -110,10 +110,12 @@ def ticker_sentiment(comments: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     sentences = comments.select(utc_date_of_epoch("created_utc").alias("date"), F.explode(F.split("body", r"[.!?\n]")).alias("sentence"))
     worded = sentences.select("date", F.regexp_extract_all(F.lower("sentence"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)).alias("words"))
-    good = F.size(F.filter("words", lambda w: w.isin(*POSITIVE_WORDS)))
-    bad = F.size(F.filter("words", lambda w: w.isin(*NEGATIVE_WORDS)))
-    score = F.when(good + bad > 0, (good - bad) / (good + bad)).otherwise(0.0)
-    words = worded.select("date", score.alias("score"), F.explode(F.array_distinct("words")).alias("word"))
+    good = F.size(F.filter("words", lambda w: w.isin(*POSITIVE_WORDS))).alias("good")
+    bad = F.size(F.filter("words", lambda w: w.isin(*NEGATIVE_WORDS))).alias("bad")
+    # Counted in a step of its own: what stands beside an explode is computed again for each exploded word.
+    counted = worded.select("date", good, bad, F.array_distinct("words").alias("words"))
+    score = F.when(F.expr("good + bad > 0"), F.expr("(good - bad) / (good + bad)")).otherwise(0.0)
+    words = counted.select("date", score.alias("score"), F.explode("words").alias("word"))
     lookup = bounded_broadcast(symbols.select(F.lower("ticker").alias("word"), F.upper("ticker").alias("ticker")).distinct())
     return words.join(lookup, "word").groupBy("date", "ticker").agg(F.count("*").alias("sentences"), F.avg("score").alias("sentiment"))
 
