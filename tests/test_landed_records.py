@@ -1,5 +1,6 @@
 """Landed records in their odder forms: nested JSON, author forms, containers, folder names."""
 
+import glob
 import json
 import os
 
@@ -9,6 +10,7 @@ from tickerlake.operators.clean import encode_json_once
 from tickerlake.operators.threads import author_name, thread_comments
 from tickerlake.plans import storage
 from tickerlake.schemas import COMMENT_STORE_SCHEMA
+from tickerlake.session import shared_dir
 from tickerlake.sources import files
 
 
@@ -46,6 +48,18 @@ def test_containers_of_any_depth(spark):
     assert thread_comments(records.limit(0)).count() == 0
 
 
+def test_nested_comments_are_not_written_for_each_container_around_them(spark):
+    # Comments made up for this test, each four containers deep.
+    nested = [{"id": f"c{n}", "body": "text"} for n in range(3)]
+    for _ in range(4):
+        nested = [{"comments": nested}]
+    records = spark.createDataFrame([("t", json.dumps(nested))], "submission_id string, text string").select("submission_id", F.parse_json("text").alias("comments"))
+    written = lambda: len(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tickerlake/thread-items-*"))
+    before = written()
+    assert sorted(r["id"] for r in thread_comments(records).collect()) == ["c0", "c1", "c2"]
+    assert written() == before + 1
+
+
 def test_csv_folder_with_a_space(spark, scratch):
     row = [(1, 2, "id", "p", "l", "a", "s", 'a "b"\n,c', "sub")]
     path = os.path.join(scratch, "new comments 100%+")

@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,21 +67,31 @@ def append_new_keys(
     batch: DataFrame,
     keys: Sequence[str],
     partition_col: str | None = None,
+    one_per_key: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Append the batch rows whose key is not stored (the stored row always wins).
 
-    ``batch`` must already hold one row per key; it is computed once. Returns the
-    store as it is now, and its part in the partitions that the batch touches.
+    ``batch`` must hold one row per key, or be a written table from which ``one_per_key``
+    chooses. Such a table is read again instead of copied, and only its new keys' rows
+    are compared. Returns the store as it is now, and its part in the partitions that
+    the batch touches.
     """
-    batch = cut_lineage(batch, "batch")
     touched = F.lit(True)
-    if partition_col:
-        touched = F.col(partition_col).isin([r[0] for r in batch.select(partition_col).distinct().collect()])  # days, a short list
-    stored = spark.read.schema(batch.schema).parquet(store_path) if holds_files(spark, store_path) else None
-    fresh = batch if stored is None else batch.join(stored.where(touched).select(*keys), list(keys), "left_anti")
+    if holds_files(spark, store_path):
+        batch = batch if one_per_key else cut_lineage(batch, "batch")
+        if partition_col:
+            touched = F.col(partition_col).isin([r[0] for r in batch.select(partition_col).distinct().collect()])  # days, a short list
+        known = spark.read.schema(batch.schema).parquet(store_path).where(touched).select(*keys)
+        if one_per_key:
+            # Written first, so that few new keys are broadcast and the other rows never shuffled.
+            new = cut_lineage(batch.select(*keys).distinct().join(known, list(keys), "left_anti"), "new-keys")
+            batch = batch.join(new, list(keys), "left_semi")
+        else:
+            batch = batch.join(known, list(keys), "left_anti")
+    fresh = one_per_key(batch) if one_per_key else batch
     writer = partitioned_writer(fresh, partition_col) if partition_col else fresh.write
-    writer.mode("append").parquet(store_path)
-    stored = spark.read.schema(batch.schema).parquet(store_path)
+    writer.mode("append").option("compression", "zstd").parquet(store_path)
+    stored = spark.read.schema(fresh.schema).parquet(store_path)
     return stored, stored.where(touched)
 
 

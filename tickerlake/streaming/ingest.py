@@ -22,6 +22,7 @@ from tickerlake.operators.clean import store_comments
 from tickerlake.operators.dedup import first_per_key_by_columns
 from tickerlake.operators.threads import thread_comments
 from tickerlake.schemas import RAW_COMMENT_SCHEMA, THREAD_RECORD_SCHEMA
+from tickerlake.session import cut_lineage
 from tickerlake.sources.store import append_new_keys
 
 COMMENT_KEYS = ("created_utc", "id")
@@ -41,7 +42,7 @@ def conformed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
 
 
 def store_batch(spark: SparkSession, batch: DataFrame, store_path: str, reject_path: str | None = None, batch_id: int = 0) -> None:
-    """Insert one micro-batch: reject NULL keys, one row per key, append new keys only.
+    """Insert one micro-batch, a written table: reject NULL keys, one row per key, append new keys only.
 
     Rejects go to a folder of their own per batch id, overwritten when a
     batch is replayed, so a restart does not repeat them.
@@ -49,8 +50,7 @@ def store_batch(spark: SparkSession, batch: DataFrame, store_path: str, reject_p
     keyed = F.col("created_utc").isNotNull() & F.col("id").isNotNull()
     if reject_path:
         batch.where(~keyed).write.mode("overwrite").json(f"{reject_path}/batch_id={batch_id}")
-    good = first_per_key_by_columns(batch.where(keyed), list(COMMENT_KEYS), ["retrieved_on"])
-    append_new_keys(spark, store_path, good, list(COMMENT_KEYS), partition_col="date")
+    append_new_keys(spark, store_path, batch.where(keyed), COMMENT_KEYS, "date", lambda rows: first_per_key_by_columns(rows, COMMENT_KEYS, ["retrieved_on"]))
 
 
 def start_live_ingest(
@@ -66,7 +66,8 @@ def start_live_ingest(
     stream = conformed_stream(spark, landing, max_files_per_trigger)
 
     def _each(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, store_path, reject_path, batch_id)
+        landed = cut_lineage(batch, "landed", compression="zstd")  # parsed once
+        store_batch(spark, landed, store_path, reject_path, batch_id)
 
     return start_batches(stream, _each, checkpoint, available_now)
 
