@@ -12,6 +12,7 @@ from tickerlake.operators.audit import slug_date
 from tickerlake.plans import forum, storage
 from tickerlake.plans.mentions import stored_comment_ids, update_analytics_table
 from tickerlake.schemas import COMMENT_STORE_SCHEMA
+from tickerlake.session import shared_dir
 from tickerlake.sources.files import read_delimited
 from tickerlake.sources.store import DayTable, append_new_keys, insert_ignore, merge_days
 from tickerlake.tables import read_table
@@ -140,3 +141,16 @@ def test_merged_comment_view_equals_a_full_rebuild(spark, data_dir, scratch, bat
     storage.merge_comment_status(spark, raw.limit(0), f"{scratch}/view")
     merged, rebuilt = storage.read_comment_status(spark, f"{scratch}/view"), forum.submission_comments_status(spark, folder)
     assert rows_of_spark(merged) == rows_of_spark(rebuilt.select(merged.columns))
+
+
+def copies_of_batches(spark):
+    return len(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tickerlake/batch-*"))
+
+
+def test_reloaded_dumps_are_not_copied_again(spark, data_dir, scratch):
+    raw, before = read_table(spark, os.path.join(data_dir, "odd"), "raw_comments"), copies_of_batches(spark)
+    for load in ("first", "second"):
+        stored = storage.load_and_log(spark, raw, f"{scratch}/c", f"{scratch}/log", load)
+    assert copies_of_batches(spark) == before
+    assert rows_of_spark(stored) == rows_of_spark(storage.conformed_batch(raw).drop("date"))
+    assert {r["load"]: r["growth"] for r in storage.read_load_log(spark, f"{scratch}/log").collect()} == {"first": None, "second": 0.0}
