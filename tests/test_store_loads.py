@@ -15,6 +15,7 @@ from tickerlake.schemas import COMMENT_STORE_SCHEMA
 from tickerlake.session import shared_dir
 from tickerlake.sources.files import read_delimited
 from tickerlake.sources.store import DayTable, append_new_keys, insert_ignore, merge_days
+from tickerlake.streaming.ingest import start_live_ingest
 from tickerlake.tables import read_table
 
 
@@ -154,3 +155,14 @@ def test_reloaded_dumps_are_not_copied_again(spark, data_dir, scratch):
     assert copies_of_batches(spark) == before
     assert rows_of_spark(stored) == rows_of_spark(storage.conformed_batch(raw).drop("date"))
     assert {r["load"]: r["growth"] for r in storage.read_load_log(spark, f"{scratch}/log").collect()} == {"first": None, "second": 0.0}
+
+
+def test_arriving_comments_are_copied_once_and_stored_ones_stay(spark, data_dir, scratch):
+    raw, before = read_table(spark, os.path.join(data_dir, "sf0.001"), "raw_comments"), copies_of_batches(spark)
+    for part, body in ((raw.where("created_utc % 2 = 0"), "first"), (raw, "second")):
+        part.withColumn("body", F.lit(body)).write.json(f"{scratch}/landing/{body}")
+        start_live_ingest(spark, f"{scratch}/landing/*", f"{scratch}/c", f"{scratch}/checkpoint", f"{scratch}/rejected").awaitTermination()
+    assert copies_of_batches(spark) == before
+    stored = spark.read.parquet(f"{scratch}/c")
+    assert stored.where("(created_utc % 2 = 0) <> (body = 'first')").isEmpty()
+    assert stored.count() == storage.conformed_batch(raw).count()
