@@ -3,19 +3,22 @@
 import datetime as dt
 import glob
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
 from tickerlake.operators.audit import slug_date
+from tickerlake.operators.clean import store_comments
 from tickerlake.plans import forum, storage
 from tickerlake.plans.mentions import stored_comment_ids, update_analytics_table
 from tickerlake.schemas import COMMENT_STORE_SCHEMA
-from tickerlake.session import shared_dir
+from tickerlake.session import cut_lineage, shared_dir
 from tickerlake.sources.files import read_delimited
 from tickerlake.sources.store import DayTable, append_new_keys, insert_ignore, merge_days
-from tickerlake.streaming.ingest import start_live_ingest
+from tickerlake.streaming.ingest import start_live_ingest, store_batch
 from tickerlake.tables import read_table
 
 
@@ -166,3 +169,26 @@ def test_arriving_comments_are_copied_once_and_stored_ones_stay(spark, data_dir,
     stored = spark.read.parquet(f"{scratch}/c")
     assert stored.where("(created_utc % 2 = 0) <> (body = 'first')").isEmpty()
     assert stored.count() == storage.conformed_batch(raw).count()
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1_000_000])
+def test_comments_are_shuffled_once_into_the_store(spark, scratch, monkeypatch, capsys, most_broadcast):
+    monkeypatch.setattr("tickerlake.sources.store.MAX_BROADCAST_ROWS", most_broadcast, raising=False)
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path, *args, **options):
+        if path == f"{scratch}/c":
+            writer._df.explain()
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    # Comments made up for this test: 150 keys on 18 days, copies with and without a retrieval time.
+    key, retrieved = F.col("id") % 150, F.when(F.col("id") % 4 > 0, F.col("id") % 7)
+    made = spark.range(600).select((key * 10_000).alias("created_utc"), retrieved.alias("retrieved_on"), F.concat(F.lit("c"), key).alias("id"), F.col("id").cast("string").alias("author"))
+    rows = storage.keyed_rows(store_comments(made))
+    for part, body in ((rows.where("created_utc % 2 = 0"), "first"), (rows, "second")):
+        store_batch(spark, cut_lineage(part.withColumn("body", F.lit(body)), "landed"), f"{scratch}/c")
+        plan = capsys.readouterr().out
+        assert len(re.findall(r"(?<!Broadcast)Exchange |RebalancePartitions", plan)) == 1, plan
+    expected = storage.one_per_comment_key(rows.withColumn("body", F.when(F.col("created_utc") % 2 == 0, "first").otherwise("second")))
+    assert rows_of_spark(spark.read.parquet(f"{scratch}/c").select(expected.columns)) == rows_of_spark(expected)

@@ -20,12 +20,14 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import utc_date_of_epoch
+from tickerlake.operators.dedup import first_per_key_by_columns
+from tickerlake.operators.lookup import MAX_BROADCAST_ROWS
 from tickerlake.session import cut_lineage
 
 
@@ -61,35 +63,52 @@ def holds_files(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
 
 
+def first_per_new_key(batch: DataFrame, known: DataFrame | None, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
+    """The first row by ``prefer`` of each key in ``batch`` that ``known`` lacks, in ranges of ``keys``.
+
+    Stored keys come as rows without other columns and win their key, so there is no join. The rows are shuffled
+    once, for the choice and for their place in the store. All copies of one key meet in one task.
+    """
+    rows = batch.withColumn("_arrived", F.lit(True))
+    if known is not None:
+        rows = rows.unionByName(known.select(*keys).withColumn("_arrived", F.lit(False)), allowMissingColumns=True)
+    first = first_per_key_by_columns(rows.repartitionByRange(*keys), keys, ["_arrived", *prefer])
+    return first.where("_arrived").select(*batch.columns)
+
+
 def append_new_keys(
     spark: SparkSession,
     store_path: str,
     batch: DataFrame,
     keys: Sequence[str],
     partition_col: str | None = None,
-    one_per_key: Callable[[DataFrame], DataFrame] | None = None,
+    prefer: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Append the batch rows whose key is not stored (the stored row always wins).
 
-    ``batch`` must hold one row per key, or be a written table from which ``one_per_key``
-    chooses. Such a table is read again instead of copied, and only its new keys' rows
-    are compared. Returns the store as it is now, and its part in the partitions that
-    the batch touches.
+    ``batch`` must hold one row per key, or be a written table from which the first row
+    by ``prefer`` is chosen for each key. Such a table is read again instead of copied, and
+    its ``partition_col`` must follow from the key. Returns the store as it is now, and its
+    part in the partitions that the batch touches.
     """
-    touched = F.lit(True)
+    touched, known = F.lit(True), None
     if holds_files(spark, store_path):
-        batch = batch if one_per_key else cut_lineage(batch, "batch")
+        batch = cut_lineage(batch, "batch") if prefer is None else batch
         if partition_col:
             touched = F.col(partition_col).isin([r[0] for r in batch.select(partition_col).distinct().collect()])  # days, a short list
-        known = spark.read.schema(batch.schema).parquet(store_path).where(touched).select(*keys)
-        if one_per_key:
-            # Written first, so that few new keys are broadcast and the other rows never shuffled.
-            new = cut_lineage(batch.select(*keys).distinct().join(known, list(keys), "left_anti"), "new-keys")
-            batch = batch.join(new, list(keys), "left_semi")
-        else:
-            batch = batch.join(known, list(keys), "left_anti")
-    fresh = one_per_key(batch) if one_per_key else batch
-    writer = partitioned_writer(fresh, partition_col) if partition_col else fresh.write
+        known = spark.read.schema(batch.schema).parquet(store_path).where(touched)
+    if prefer is not None:
+        if known is not None:
+            # Few new keys, as in a repeated delivery, are broadcast, so that the other rows are never shuffled.
+            new = cut_lineage(batch.select(*keys).distinct().join(known.select(*keys), list(keys), "left_anti"), "new-keys")
+            if new.count() <= MAX_BROADCAST_ROWS:
+                batch, known = batch.join(F.broadcast(new), list(keys), "left_semi"), None
+        # Ranges that start with the partition column keep each partition in few files.
+        fresh = first_per_new_key(batch, known, [*([partition_col] if partition_col else []), *keys], prefer)
+        writer = fresh.write.partitionBy(partition_col) if partition_col else fresh.write
+    else:
+        fresh = batch if known is None else batch.join(known.select(*keys), list(keys), "left_anti")
+        writer = partitioned_writer(fresh, partition_col) if partition_col else fresh.write
     writer.mode("append").option("compression", "zstd").parquet(store_path)
     stored = spark.read.schema(fresh.schema).parquet(store_path)
     return stored, stored.where(touched)

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from tickerlake.functions.columns import utc_date_of_epoch
 from tickerlake.operators.clean import store_comments
-from tickerlake.operators.dedup import first_per_key_by_columns
 from tickerlake.operators.threads import thread_comments
 from tickerlake.schemas import RAW_COMMENT_SCHEMA, THREAD_RECORD_SCHEMA
 from tickerlake.session import cut_lineage
@@ -50,7 +49,7 @@ def store_batch(spark: SparkSession, batch: DataFrame, store_path: str, reject_p
     keyed = F.col("created_utc").isNotNull() & F.col("id").isNotNull()
     if reject_path:
         batch.where(~keyed).write.mode("overwrite").json(f"{reject_path}/batch_id={batch_id}")
-    append_new_keys(spark, store_path, batch.where(keyed), COMMENT_KEYS, "date", lambda rows: first_per_key_by_columns(rows, COMMENT_KEYS, ["retrieved_on"]))
+    append_new_keys(spark, store_path, batch.where(keyed), COMMENT_KEYS, "date", prefer=["retrieved_on"])
 
 
 def start_live_ingest(
